@@ -80,8 +80,21 @@ _JSON_OPTIONS = {
 }
 
 
+# Characters Python's str.strip() removes from ASCII text.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITESPACE))
+
+
+# The common shape, {'type': 'auto', 'brand': 'X'} with either quote style and no quote or
+# backslash inside the values, is read by one cheap pattern; only other texts need the full
+# decoder. CASE WHEN evaluates the full decoder just for the rows that miss the fast path.
+_SIMPLE = (
+    r"""^\{\s*(['"])type\1\s*:\s*(['"])([^'"\\]*)\2\s*,"""
+    r"""\s*(['"])brand\4\s*:\s*(['"])([^'"\\]*)\5\s*\}$"""
+)
 
 
 def policy_type_is_object(text: Column) -> Column:
@@ -125,10 +138,24 @@ def decode_policy_type(text: Column) -> Column:
     quotes is kept exactly.
     """
     body = _strip(text)
-    ok = policy_type_is_object(text)
+    simple = F.struct(
+        F.regexp_extract(body, _SIMPLE, 3).alias("type"),
+        F.regexp_extract(body, _SIMPLE, 6).alias("brand"),
+    )
+    full = F.when(
+        policy_type_is_object(body),
+        F.struct(
+            _unquote_value(_object_field(body, "type")).alias("type"),
+            _unquote_value(_object_field(body, "brand")).alias("brand"),
+        ),
+    )
+    # One CASE WHEN whose result is a struct: the full decoder sits in a branch that is only
+    # evaluated for rows missing the fast path. Reading the two fields of separate CASE WHENs
+    # would let common-subexpression elimination hoist the decoder out of its branch.
+    raw = F.when(body.rlike(_SIMPLE), simple).otherwise(full)
     return F.struct(
-        F.when(ok, _null_words(_unquote_value(_object_field(body, "type")))).alias("product_type"),
-        F.when(ok, _null_words(_unquote_value(_object_field(body, "brand")))).alias("brand"),
+        _null_words(raw.getField("type")).alias("product_type"),
+        _null_words(raw.getField("brand")).alias("brand"),
     )
 
 

@@ -17,7 +17,7 @@ from eventmart.plans import history as H
 from eventmart.plans import model as M
 from eventmart.plans import quality as Q
 from eventmart.plans import warehouse as W
-from eventmart.session import prepare, scratch_path
+from eventmart.session import prepare, scratch_path, spread
 from eventmart.sources import deliveries as D
 from eventmart.sources import partner as P
 from eventmart.sources.staged import read_staged_events, table_path
@@ -30,12 +30,12 @@ STAGED, LINES, PARTNER = "policy_events", "event_lines", "policy_event_objects"
 
 def staged(spark: SparkSession, tables: str) -> DataFrame:
     prepare(spark)
-    return read_staged_events(spark, table_path(tables, STAGED))
+    return spread(read_staged_events(spark, table_path(tables, STAGED)), "_source_file", "_source_line")
 
 
 def delivery_lines(spark: SparkSession, tables: str) -> DataFrame:
     prepare(spark)
-    return spark.read.parquet(table_path(tables, LINES)).select(*D.LINE_COLUMNS)
+    return spread(spark.read.parquet(table_path(tables, LINES)).select(*D.LINE_COLUMNS), "file_name", "line_no")
 
 
 def partner_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,12 +51,17 @@ def clean(spark: SparkSession, tables: str) -> DataFrame:
     return Q.clean_rows(validated(spark, tables))
 
 
+def events(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean events numbered in arrival order, materialised once."""
+    return M.sequence_events(clean(spark, tables))
+
+
 def dimensions(spark: SparkSession, tables: str) -> M.Dimensions:
-    return M.build_dimensions(clean(spark, tables))
+    return M.build_dimensions(events(spark, tables))
 
 
 def fact(spark: SparkSession, tables: str) -> DataFrame:
-    rows = clean(spark, tables)
+    rows = events(spark, tables)
     return M.fact_policy_events(rows, M.build_dimensions(rows))
 
 
@@ -224,7 +229,7 @@ def approx_median_renewal_premium_by_day(spark: SparkSession, tables: str) -> Da
 
 
 def active_policies_by_product_region(spark: SparkSession, tables: str) -> DataFrame:
-    rows = clean(spark, tables)
+    rows = events(spark, tables)
     dims = M.build_dimensions(rows)
     status = M.mart_policy_status(M.fact_policy_events(rows, dims))
     return A.active_policies_by_product_region(status, dims.policy)
@@ -267,7 +272,7 @@ def top_policies_by_claims(spark: SparkSession, tables: str, k: int = 20) -> Dat
 
 
 def customers_with_multiple_active_policies(spark: SparkSession, tables: str) -> DataFrame:
-    rows = clean(spark, tables)
+    rows = events(spark, tables)
     dims = M.build_dimensions(rows)
     status = M.mart_policy_status(M.fact_policy_events(rows, dims))
     return A.customers_with_multiple_active_policies(status, dims.customer)
@@ -286,13 +291,13 @@ def policy_attribute_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def policy_customer_transfers(spark: SparkSession, tables: str) -> DataFrame:
-    rows = clean(spark, tables)
+    rows = events(spark, tables)
     dims = M.build_dimensions(rows)
     return A.policy_customer_transfers(M.fact_policy_events(rows, dims), dims.policy)
 
 
 def products_outside_dimension(spark: SparkSession, tables: str) -> DataFrame:
-    rows = clean(spark, tables)
+    rows = events(spark, tables)
     return A.products_outside_dimension(M.dim_policy(rows), M.dim_product(rows))
 
 

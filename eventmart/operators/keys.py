@@ -4,9 +4,10 @@ A global ``row_number()`` window sends every row to a single task. Instead the r
 partitioned on the sort keys and sorted within each partition; each row's key is then the
 number of rows in earlier partitions plus its position in its own partition.
 
-The range partitioning is written to the session's reliable checkpoint folder before it is
-counted, because range bounds are sampled and a recomputation could draw different bounds.
-The checkpoint also cuts the lineage, so a lost executor does not force a rerun of the input.
+Each row's partition and position are computed once and written, as Parquet, to the session's
+checkpoint folder before they are counted: range bounds are sampled, and a recomputation could
+draw different bounds. The written copy also cuts the lineage, so a lost executor does not force
+a rerun of the input.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.session import checkpoint_root
+from eventmart.session import materialize
 
 _PID, _MID, _COUNT, _OFFSET = "_dk_pid", "_dk_mid", "_dk_n", "_dk_offset"
 
@@ -36,14 +37,13 @@ def with_dense_key(
     ``order`` holds sort expressions (``F.col(c).asc_nulls_last()`` and the like). For a dense
     key over distinct values, pass a frame that is already distinct on the ordered columns.
     """
-    checkpoint_root(df.sparkSession)
     n = num_partitions or _partitions(df)
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn(_MID, F.monotonically_increasing_id()),
+        f"dense-{key_name}",
     )
     # One row per partition: how many rows precede it. Its size is bounded by the partition
     # count, not by the data, so broadcasting it is safe.

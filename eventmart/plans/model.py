@@ -24,6 +24,7 @@ from eventmart.config import ACTIVATING_EVENTS, LIFECYCLE_EVENTS
 from eventmart.operators.keys import dense_key_over_distinct, with_dense_key
 from eventmart.operators.pick import first_non_null, latest
 from eventmart.plans.quality import arrival_key, arrival_sort
+from eventmart.session import materialize
 
 # Largest dimension (in rows) that is broadcast to the fact join; larger ones are shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -83,8 +84,11 @@ def dim_region(clean: DataFrame) -> DataFrame:
 
 
 def dim_policy(clean: DataFrame) -> DataFrame:
-    """One row per policy: each attribute's first non-null value in arrival order."""
-    order = arrival_key()
+    """One row per policy: each attribute's first non-null value in arrival order.
+
+    Sequenced events (with ``event_sk``) are ordered by that key, which is arrival order.
+    """
+    order = F.col("event_sk") if "event_sk" in clean.columns else arrival_key()
     firsts = clean.groupBy("policy_id").agg(
         *[first_non_null(c, order) for c in ("customer_id", "product_type", "brand", "region")]
     )
@@ -106,14 +110,29 @@ def _maybe_broadcast(dim: DataFrame) -> DataFrame:
     return F.broadcast(dim) if dim.count() <= BROADCAST_ROW_LIMIT else dim
 
 
+_SEQUENCED = (
+    "policy_id", "customer_id", "event_type", "event_timestamp", "product_type", "brand",
+    "region", "premium_amount", "coverage_amount", "age_of_insured",
+    "_feed", "_source_file", "_source_line", "received_at", "message_id",
+)
+
+
+def sequence_events(clean: DataFrame) -> DataFrame:
+    """Clean events with ``event_sk`` numbering them 1..N in arrival order.
+
+    The clean rows are written once before they are numbered, so typing and decoding run once
+    however many dimensions and facts are built from them, and the range partitioner samples
+    the written copy.
+    """
+    if "event_sk" in clean.columns:
+        return clean
+    rows = materialize(clean.select(*_SEQUENCED), "clean-events")
+    return with_dense_key(rows, arrival_sort(), "event_sk")
+
+
 def fact_policy_events(clean: DataFrame, dims: Dimensions) -> DataFrame:
     """Every clean event with its arrival key, four dimension keys and UTC date."""
-    needed = (
-        "policy_id", "customer_id", "event_type", "event_timestamp", "product_type", "brand",
-        "region", "premium_amount", "coverage_amount", "age_of_insured",
-        "_feed", "_source_file", "_source_line", "received_at", "message_id",
-    )
-    events = with_dense_key(clean.select(*needed), arrival_sort(), "event_sk")
+    events = sequence_events(clean)
 
     product = _maybe_broadcast(dims.product).alias("p")
     region = _maybe_broadcast(dims.region)
@@ -183,8 +202,9 @@ def build_model(validated: DataFrame) -> Model:
     from eventmart.plans.quality import clean_rows, quarantined_events
 
     clean = clean_rows(validated)
-    dims = build_dimensions(clean)
-    fact = fact_policy_events(clean, dims)
+    events = sequence_events(clean)
+    dims = build_dimensions(events)
+    fact = fact_policy_events(events, dims)
     return Model(
         validated=validated,
         clean=clean,

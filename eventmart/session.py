@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC wall clock for dates, and microsecond Parquet timestamps
 # so that written tables read back as instants in any engine.
@@ -81,3 +81,30 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread an input read in fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is scanned by a single task, which would leave every
+    per-row step before the first shuffle on one core. Rows are hashed on ``keys`` (a row's
+    unique lineage), which spreads them evenly and, unlike round-robin, needs no sort to stay
+    deterministic when a task is retried. Inputs that already arrive in enough partitions (any
+    large table) pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint root and read it back.
+
+    One job computes the rows once; later steps (including a range partitioner's sampling
+    pass) read the compact columnar copy instead of recomputing them, and the lineage is cut
+    so a lost executor never forces a rerun of the upstream steps.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
