@@ -301,6 +301,10 @@ def products_outside_dimension(spark: SparkSession, tables: str) -> DataFrame:
     return A.products_outside_dimension(M.dim_policy(rows), M.dim_product(rows))
 
 
+def linked_customer_groups(spark: SparkSession, tables: str) -> DataFrame:
+    return A.linked_customer_groups(clean(spark, tables))
+
+
 # --- history --------------------------------------------------------------------------------
 
 
@@ -320,6 +324,12 @@ def status_as_of_date(spark: SparkSession, tables: str, as_of: str = "2025-01-01
     return H.status_as_of(fact(spark, tables), as_of)
 
 
+def cancellation_propensity(spark: SparkSession, tables: str) -> DataFrame:
+    from eventmart.plans.propensity import cancellation_propensity as score
+
+    return score(fact(spark, tables))
+
+
 def month_end_active_policies(spark: SparkSession, tables: str) -> DataFrame:
     return H.month_end_active_policies(fact(spark, tables))
 

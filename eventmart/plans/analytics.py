@@ -244,3 +244,17 @@ def products_outside_dimension(dim_policy: DataFrame, dim_product: DataFrame) ->
     p = dim_product.select(F.col("product_type").alias("pt"), F.col("brand").alias("pb"))
     cond = F.col("product_type").eqNullSafe(F.col("pt")) & F.col("brand").eqNullSafe(F.col("pb"))
     return dim_policy.join(p, cond, "left_anti").select("policy_id", "product_type", "brand")
+
+
+def linked_customer_groups(clean: DataFrame) -> DataFrame:
+    """Customers linked through shared policies, as connected components.
+
+    ``group_id`` is the least customer id of the group and ``group_size`` its customer count.
+    """
+    from eventmart.operators.components import connected_components
+
+    groups = connected_components(clean, "policy_id", "customer_id")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        "customer_id", F.col("component").alias("group_id"), "group_size"
+    )

@@ -8,7 +8,7 @@ and the predecessor is found by an equi-join on ``seq - 1``: a unique, evenly sp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.config import ACTIVATING_EVENTS, LIFECYCLE_EVENTS
@@ -132,9 +132,9 @@ def reactivated_policies(fact: DataFrame) -> DataFrame:
     )
 
 
-def status_as_of(fact: DataFrame, as_of: str = "2025-01-01T00:00:00Z") -> DataFrame:
+def status_as_of(fact: DataFrame, as_of: str | Column = "2025-01-01T00:00:00Z") -> DataFrame:
     """Each policy's status from its latest lifecycle event strictly before ``as_of``."""
-    cutoff = F.lit(as_of).cast("timestamp")
+    cutoff = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     before = fact.filter(F.col("event_type").isin(*LIFECYCLE_EVENTS) & (F.col("event_timestamp") < cutoff))
     picked = before.groupBy("policy_id").agg(
         latest(["event_timestamp", "event_type"], F.struct("event_timestamp", "event_sk"))

@@ -23,6 +23,21 @@ PARTNER_CONTENT = (
 )
 
 
+# Expected result of partner_duplicate_messages, stated in SQL over the raw partner table.
+PARTNER_DUPLICATE_MESSAGES_SQL = """
+SELECT message_id,
+       COUNT(*) AS copies,
+       COUNT(DISTINCT struct_pack(message_id, policy_id, customer_id, event_type, event_timestamp,
+                                  policy_type, premium_amount, coverage_amount, age_of_insured,
+                                  channel)) AS versions,
+       MIN(received_at) AS first_received_at,
+       MAX(received_at) AS last_received_at
+FROM policy_event_objects
+GROUP BY message_id
+HAVING COUNT(*) >= 2
+"""
+
+
 def partner_duplicate_messages(partner: DataFrame) -> DataFrame:
     """Messages received more than once, and how many different contents their copies carry.
 
