@@ -17,7 +17,7 @@ from eventmart.plans import history as H
 from eventmart.plans import model as M
 from eventmart.plans import quality as Q
 from eventmart.plans import warehouse as W
-from eventmart.session import prepare, scratch_path, spread
+from eventmart.session import materialize, prepare, scratch_path, spread
 from eventmart.sources import deliveries as D
 from eventmart.sources import partner as P
 from eventmart.sources.staged import read_staged_events, table_path
@@ -169,15 +169,16 @@ def build_dimensions(spark: SparkSession, tables: str) -> DataFrame:
 
 def transform_staged_events(spark: SparkSession, tables: str) -> DataFrame:
     """Build all nine model outputs from one materialised read of the staged extract."""
-    checked = validated(spark, tables).checkpoint(eager=True)
+    checked = materialize(validated(spark, tables), "validated")
     built = M.build_model(checked)
+    fact_rows = materialize(built.fact, "fact")
     outputs = {
         "clean_events": Q.clean_events(checked),
         "quarantined_events": built.quarantine,
         **built.dimensions.by_name(),
-        "fact_policy_events": built.fact,
-        "mart_policy_status": built.status,
-        "mart_renewals_daily": built.renewals,
+        "fact_policy_events": fact_rows,
+        "mart_policy_status": M.mart_policy_status(fact_rows),
+        "mart_renewals_daily": M.mart_renewals_daily(fact_rows),
     }
     rows = [(name, df.count()) for name, df in outputs.items()]
     return spark.createDataFrame(rows, "table_name string, row_count long")
