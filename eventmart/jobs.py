@@ -65,12 +65,19 @@ def fact(spark: SparkSession, tables: str) -> DataFrame:
     return M.fact_policy_events(rows, M.build_dimensions(rows))
 
 
+def event_values(spark: SparkSession, tables: str) -> DataFrame:
+    """The fact's own attributes of each clean event (no keys): enough for queries that group
+    on natural columns, without sequencing events or joining dimensions."""
+    rows = clean(spark, tables)
+    return rows.withColumn("event_date", F.to_date("event_timestamp"))
+
+
 def policy_status(spark: SparkSession, tables: str) -> DataFrame:
     return M.mart_policy_status(fact(spark, tables))
 
 
 def renewals_daily(spark: SparkSession, tables: str) -> DataFrame:
-    return M.mart_renewals_daily(fact(spark, tables))
+    return M.mart_renewals_daily(event_values(spark, tables))
 
 
 # --- validation and quality -----------------------------------------------------------------
@@ -218,7 +225,7 @@ def approx_active_customers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def renewals_2024_by_type(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
-    return A.renewals_by_type(fact(spark, tables), year)
+    return A.renewals_by_type(event_values(spark, tables), year)
 
 
 def median_auto_renewal_by_day(spark: SparkSession, tables: str, product: str = "auto") -> DataFrame:
@@ -226,7 +233,7 @@ def median_auto_renewal_by_day(spark: SparkSession, tables: str, product: str =
 
 
 def approx_median_renewal_premium_by_day(spark: SparkSession, tables: str) -> DataFrame:
-    return A.approx_median_renewal_premium_by_day(fact(spark, tables))
+    return A.approx_median_renewal_premium_by_day(event_values(spark, tables))
 
 
 def active_policies_by_product_region(spark: SparkSession, tables: str) -> DataFrame:
@@ -241,35 +248,35 @@ def policy_status_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def renewals_by_month_and_brand(spark: SparkSession, tables: str) -> DataFrame:
-    return A.renewals_by_month_and_brand(fact(spark, tables))
+    return A.renewals_by_month_and_brand(event_values(spark, tables))
 
 
 def cancellations_by_month_and_type(spark: SparkSession, tables: str) -> DataFrame:
-    return A.cancellations_by_month_and_type(fact(spark, tables))
+    return A.cancellations_by_month_and_type(event_values(spark, tables))
 
 
 def median_premium_by_product_month(spark: SparkSession, tables: str) -> DataFrame:
-    return A.median_premium_by_product_month(fact(spark, tables))
+    return A.median_premium_by_product_month(event_values(spark, tables))
 
 
 def premium_quartiles_by_product(spark: SparkSession, tables: str) -> DataFrame:
-    return A.premium_quartiles_by_product(fact(spark, tables))
+    return A.premium_quartiles_by_product(event_values(spark, tables))
 
 
 def approx_premium_quantiles_by_product(spark: SparkSession, tables: str) -> DataFrame:
-    return A.approx_premium_quantiles_by_product(fact(spark, tables))
+    return A.approx_premium_quantiles_by_product(event_values(spark, tables))
 
 
 def claims_by_type_and_month(spark: SparkSession, tables: str) -> DataFrame:
-    return A.claims_by_type_and_month(fact(spark, tables))
+    return A.claims_by_type_and_month(event_values(spark, tables))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    return A.approx_distinct_customers_by_month(fact(spark, tables))
+    return A.approx_distinct_customers_by_month(event_values(spark, tables))
 
 
 def top_policies_by_claims(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
-    return A.top_policies_by_claims(fact(spark, tables), k)
+    return A.top_policies_by_claims(event_values(spark, tables), k)
 
 
 def customers_with_multiple_active_policies(spark: SparkSession, tables: str) -> DataFrame:
@@ -280,11 +287,11 @@ def customers_with_multiple_active_policies(spark: SparkSession, tables: str) ->
 
 
 def new_customers_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    return A.new_customers_by_month(fact(spark, tables))
+    return A.new_customers_by_month(event_values(spark, tables))
 
 
 def policy_event_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return A.policy_event_summary(fact(spark, tables))
+    return A.policy_event_summary(event_values(spark, tables))
 
 
 def policy_attribute_conflicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -310,7 +317,7 @@ def linked_customer_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reactivated_policies(spark: SparkSession, tables: str) -> DataFrame:
-    return H.reactivated_policies(fact(spark, tables))
+    return H.reactivated_policies(event_values(spark, tables))
 
 
 def renewal_premium_change(spark: SparkSession, tables: str) -> DataFrame:
