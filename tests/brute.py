@@ -47,7 +47,7 @@ def parse_num(text):
 
 
 def decode(text):
-    """Python-literal decoding of a flat object; literal_eval is the judge of the grammar."""
+    """Python-literal decoding of a flat object; literal_eval decides the grammar."""
     if text is None:
         return None, None
     body = text.strip()
