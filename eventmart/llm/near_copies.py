@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.exchange import Holdings, ask, groups
@@ -25,12 +25,13 @@ from eventmart.llm.text import WordHashes, keyed_documents, map_slices, window_h
 from eventmart.operators.components import linked_nodes
 from eventmart.session import materialize
 
-SKETCH = 64
-# Share of the expected overlap of two sketches that is taken for certain. At the threshold, fewer
-# common values have a chance below one in a hundred thousand.
-CERTAIN = 0.7
-# Estimates this far under the threshold are final; it is over four standard deviations.
-MARGIN = 0.25
+SKETCH = 160
+# How many standard deviations below its expected value the overlap of two sketches may fall.
+CERTAIN = 4.5
+# Pairs are first judged by so many values; estimates this far under the threshold are final, which
+# is over four standard deviations.
+ESTIMATE = 32
+MARGIN = 0.28
 
 _HASHES = WordHashes()
 
@@ -75,24 +76,27 @@ def _lists(sets: DataFrame, threshold: float) -> DataFrame:
     counted = rows.join(rows.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1"), "value")
     own = Window.partitionBy("set_id")
     rank = F.col("held") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "value"))
-    listed = F.col("held") - F.floor(F.col("held") * threshold * CERTAIN) + 1
-    return counted.withColumn("rank", rank).filter(F.col("rank") <= listed).select("value", "set_id")
+    # What similar sets have in common at least: exactly known if both sketches are whole sets.
+    overlap = F.when(F.col("held") <= threshold * SKETCH, F.ceil(F.col("held") * threshold)).otherwise(
+        int(threshold * SKETCH - CERTAIN * (SKETCH * threshold * (1 - threshold)) ** 0.5)
+    )
+    return counted.withColumn("rank", rank).filter(F.col("rank") <= F.col("held") - overlap + 1).select("value", "set_id")
+
 
+def _may_be_similar(sketch: str, size: str, other: str, other_size: str, percent: int) -> Column:
+    """Whether sizes and the union of two short sketches leave a chance that two sets are similar."""
+    union = F.slice(F.array_sort(F.array_union(sketch, other)), 1, ESTIMATE)
+    estimate = F.size(F.array_intersect(F.array_intersect(sketch, other), union)) / F.size(union)
+    sizes = F.least(size, other_size) * 100 >= F.greatest(size, other_size) * percent
+    return sizes & (estimate >= percent / 100 - MARGIN)
 
-def _similar(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+
+def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets' intersection is ``percent`` of their union at least."""
 
     def side(frame: DataFrame, name: str, column: str) -> DataFrame:
         return frame.select(F.col("set_id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    both = F.array_intersect("sketch_a", "sketch_b")
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
-    estimate = F.size(F.array_intersect(both, union)) / F.size(union)
-    likely = (
-        pairs.join(side(sets, "a", "sketch"), "a").join(side(sets, "b", "sketch"), "b")
-        .filter(estimate >= percent / 100 - MARGIN).select("a", "b")
-    )
-
     def confirm(part: pa.RecordBatch) -> dict:
         rows = zip(*(part.column(name).to_pylist() for name in ("a", "b", "shingles_a", "shingles_b")))
         linked = []
@@ -103,7 +107,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int)
                 linked.append((a, b))
         return {"a": [a for a, _ in linked], "b": [b for _, b in linked]}
 
-    compared = likely.join(side(whole, "a", "shingles"), "a").join(side(whole, "b", "shingles"), "b")
+    compared = pairs.join(side(whole, "a", "shingles"), "a").join(side(whole, "b", "shingles"), "b")
     return map_slices(compared.select("a", "b", "shingles_a", "shingles_b"), confirm, "a long, b long")
 
 
@@ -132,7 +136,8 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     ), "sketches")
     # Documents with equal sets are one from here on.
     sets = sketched.filter(F.col("set_id").isNotNull()).groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("sketch").alias("sketch"),
+        F.first("n_shingles").alias("n"),
     )
     lists = materialize(_lists(sets, percent / 100), "sketch-lists")
     members = lists.select("set_id").distinct()
@@ -141,7 +146,7 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
         found = [shingle_set(text, shingle).tobytes() for text in part.column("text").to_pylist()]
         return {"set_id": part.column("set_id"), "shingles": found}
 
-    listed = sets.join(members, "set_id").select("set_id", "row_key", "sketch")
+    listed = sets.join(members, "set_id").select("set_id", "row_key", "sketch", "n")
     listed = materialize(listed, "listed-sets")
     whole = materialize(map_slices(
         documents.join(listed.select("set_id", "row_key"), "row_key").dropDuplicates(["row_key"])
@@ -149,35 +154,56 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     ), "whole-sets")
 
     links = None
-    labels = listed.select("set_id", F.col("set_id").alias("component"))
-    leaders = 1
+    short = F.slice("sketch", 1, ESTIMATE).alias("short")
+    labels = listed.select("set_id", "n", short, F.col("set_id").alias("component"))
+    # First every set meets one leader a round, as long as many groups grow together. Then leaders
+    # meet all others of their list, until each list lies in one group or its leaders have run out.
+    joining, leaders, turn = True, 1, 0
     while True:
         sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
         active = lists.join(labels.join(sizes, "component"), "set_id")
         open_lists = active.groupBy("value").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")
+            F.min("component").alias("low"), F.max("component").alias("high"),
         ).filter("low < high").select("value")
         active = materialize(active.join(open_lists, "value"), "open-lists")
         if active.isEmpty():
             break
+        turn += 1
+        order = -F.col("size") if joining else F.col("size")
+        # Slots spread a list's sets over several leaders.
         slot = F.pmod(F.xxhash64("set_id"), F.lit(leaders))
         leading = active.groupBy("value", slot.alias("slot")).agg(
-            F.min(F.struct("size", "set_id", "component")).alias("leader")
-        ).select("value", F.col("leader.set_id").alias("leader"), F.col("leader.component").alias("led"))
-        pairs = active.join(leading, "value").filter(F.col("component") != F.col("led")).select(
-            F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")
-        ).distinct()
-        found = _similar(pairs, listed, whole, percent)
-        links = materialize(found if links is None else links.union(found), "similar-sets")
-        linked = linked_nodes(links)
-        labels = materialize(listed.select("set_id").join(
-            linked.withColumnRenamed("node", "set_id"), "set_id", "left"
-        ).select("set_id", F.coalesce("component", "set_id").alias("component")), "set-groups")
-        # A leader has met all others of its list.
-        lists = active.select("value", "set_id").join(
-            leading.select("value", F.col("leader").alias("set_id")), ["value", "set_id"], "left_anti"
+            F.min(F.struct(order.alias("size"), F.xxhash64("set_id", F.lit(turn)), "component", "set_id", "n", "short")).alias("leader")
+        ).select("value", *(F.col(f"leader.{name}").alias(f"leader_{name}") for name in ("size", "set_id", "component", "n", "short")))
+        if not joining:  # members of a list's largest group are met by the others
+            largest = active.groupBy("value").agg(F.max(F.struct("size", "component")).getField("component").alias("largest"))
+            leading = leading.join(largest, "value").filter(F.col("leader_component") != F.col("largest"))
+            leading = leading.drop("largest")
+        fits = (F.col("component") != F.col("leader_component")) & _may_be_similar(
+            "short", "n", "leader_short", "leader_n", percent
         )
-        leaders *= 4
+        met = active.join(leading.withColumnRenamed("value", "led"), (F.col("value") == F.col("led")) & fits)
+        if joining:
+            met = met.groupBy("set_id").agg(
+                F.min(F.struct("leader_size", "leader_set_id")).getField("leader_set_id").alias("leader_set_id")
+            )
+        pairs = met.select(
+            F.least("set_id", "leader_set_id").alias("a"), F.greatest("set_id", "leader_set_id").alias("b")
+        ).distinct()
+        found = materialize(_similar(pairs, whole, percent), "similar-sets")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            linked = linked_nodes(links)
+            labels = materialize(labels.drop("component").join(
+                linked.withColumnRenamed("node", "set_id"), "set_id", "left"
+            ).select("set_id", "n", "short", F.coalesce("component", "set_id").alias("component")), "set-groups")
+        if joining:
+            joining = found.count() * 20 > active.select("set_id").distinct().count()
+        else:
+            lists = active.select("value", "set_id").join(
+                leading.select("value", F.col("leader_set_id").alias("set_id")), ["value", "set_id"], "left_anti"
+            )
+            leaders *= 4
 
     grouped = sketched.drop("sketch").join(labels, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from eventmart.llm.contamination import find_contamination
 from eventmart.llm.language import identify_language, learn_profiles
 from eventmart.llm.near_copies import group_near_copies
+from eventmart.llm.neighbours import neighbour_graph, search_graph, usable_vectors
 from eventmart.llm.passages import remove_repeated_passages
 from eventmart.llm.pieces import encode_documents
 from eventmart.llm.text import held_out
 from eventmart.llm.toxicity import fit_toxicity, toxicity_score
-from eventmart.session import prepare
+from eventmart.session import materialize, prepare
 
 # Scores from here on count as toxic.
 TOXIC = 0.3
@@ -76,3 +77,10 @@ def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     return grouped.select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def find_nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth."""
+    vectors = materialize(usable_vectors(_table(spark, tables, "embeddings"), "vec_id", "embedding"), "vectors")
+    queries = vectors.filter(F.col("id") % 50 == 0)
+    return search_graph(neighbour_graph(vectors), vectors, queries, nearest=5)
