@@ -21,7 +21,7 @@ from eventmart.session import materialize
 
 LINKS = "a long, b long, score double"
 # Vectors introduced to each other at a time; those with more links take part in several batches.
-BATCH = 48
+BATCH = 80
 LEAF = 200
 
 
@@ -95,7 +95,7 @@ def _keep_best(links: DataFrame, count: int) -> DataFrame:
     )
 
 
-def neighbour_graph(vectors: DataFrame, count: int = 16, rounds: int = 3) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, count: int = 24, rounds: int = 3) -> DataFrame:
     """Links ``a`` -> ``b`` with ``score`` (cosine): about the ``count`` nearest of every vector.
 
     ``vectors`` comes from :func:`usable_vectors`; all must have the same length.
@@ -112,7 +112,7 @@ def neighbour_graph(vectors: DataFrame, count: int = 16, rounds: int = 3) -> Dat
         for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(around)) + 1):
             for part in np.array_split(rows, -(-len(rows) // BATCH)):
                 if len(part) > 1:
-                    found.append(_closest(ids[part], unit[part], 4))
+                    found.append(_closest(ids[part], unit[part], 8))
         return pa.Table.from_batches([_links(found)])
 
     for _ in range(rounds):
@@ -128,7 +128,7 @@ def neighbour_graph(vectors: DataFrame, count: int = 16, rounds: int = 3) -> Dat
     return graph
 
 
-def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, nearest: int, beam: int = 64) -> DataFrame:
+def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, nearest: int, beam: int = 200) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest vectors of each query.
 
     ``queries`` are rows of ``vectors``, whose own links are the start. Each step follows the links, in

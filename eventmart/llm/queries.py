@@ -13,6 +13,7 @@ from eventmart.llm.near_copies import group_near_copies
 from eventmart.llm.neighbours import neighbour_graph, search_graph, usable_vectors
 from eventmart.llm.passages import remove_repeated_passages
 from eventmart.llm.pieces import encode_documents
+from eventmart.llm.scoring import score_documents
 from eventmart.llm.text import held_out
 from eventmart.llm.toxicity import fit_toxicity, toxicity_score
 from eventmart.session import materialize, prepare
@@ -84,3 +85,11 @@ def find_nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     vectors = materialize(usable_vectors(_table(spark, tables, "embeddings"), "vec_id", "embedding"), "vectors")
     queries = vectors.filter(F.col("id") % 50 == 0)
     return search_graph(neighbour_graph(vectors), vectors, queries, nearest=5)
+
+
+def score_document_probability(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document, learnt from six sevenths of them."""
+    docs = _table(spark, tables, "documents")
+    return score_documents(docs, docs.filter(~held_out("doc_id", 7, 2))).select(
+        "doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
