@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # 'Z' or +hh:mm / -hh:mm offset. Groups: date, time, fraction, zone.
 _ISO_INSTANT = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 # A finite decimal number with optional sign, fraction and exponent, and nothing else.
-_DECIMAL_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+_DECIMAL_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def parse_event_timestamp(text: Column) -> Column:

@@ -73,7 +73,7 @@ def event_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def policy_status(spark: SparkSession, tables: str) -> DataFrame:
-    return M.mart_policy_status(fact(spark, tables))
+    return M.keyed_status(clean(spark, tables))
 
 
 def renewals_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -200,7 +200,7 @@ def _write_whole_model(spark: SparkSession, tables: str, purpose: str) -> tuple[
 def fact_storage_layout(spark: SparkSession, tables: str) -> DataFrame:
     """Write fact and marts in their query layout; report rows per fact partition from storage."""
     _, written = _write_whole_model(spark, tables, "layout")
-    stored = spark.read.parquet(written["fact_policy_events"])
+    stored = W.read_fact(spark, written["fact_policy_events"])
     return stored.groupBy("event_type").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -217,11 +217,11 @@ def load_and_publish_warehouse(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def active_customers(spark: SparkSession, tables: str) -> DataFrame:
-    return A.active_customers(policy_status(spark, tables))
+    return A.active_customers(M.latest_status(clean(spark, tables)), "customer_id")
 
 
 def approx_active_customers(spark: SparkSession, tables: str) -> DataFrame:
-    return A.approx_active_customers(policy_status(spark, tables))
+    return A.approx_active_customers(M.latest_status(clean(spark, tables)), "customer_id")
 
 
 def renewals_2024_by_type(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
@@ -244,7 +244,7 @@ def active_policies_by_product_region(spark: SparkSession, tables: str) -> DataF
 
 
 def policy_status_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return A.policy_status_counts(policy_status(spark, tables))
+    return A.policy_status_counts(M.latest_status(clean(spark, tables)))
 
 
 def renewals_by_month_and_brand(spark: SparkSession, tables: str) -> DataFrame:

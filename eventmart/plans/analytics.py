@@ -22,15 +22,15 @@ def _active(status: DataFrame) -> DataFrame:
     return status.filter(F.col("status") == "active")
 
 
-def active_customers(status: DataFrame) -> DataFrame:
+def active_customers(status: DataFrame, customer: str = "customer_sk") -> DataFrame:
     """Distinct customers on policies whose latest lifecycle event leaves them active."""
-    return _active(status).agg(F.count_distinct("customer_sk").cast("long").alias("active_customer_count"))
+    return _active(status).agg(F.count_distinct(customer).cast("long").alias("active_customer_count"))
 
 
-def approx_active_customers(status: DataFrame) -> DataFrame:
+def approx_active_customers(status: DataFrame, customer: str = "customer_sk") -> DataFrame:
     """HyperLogLog estimate of :func:`active_customers` (1% relative standard deviation)."""
     return _active(status).agg(
-        F.approx_count_distinct("customer_sk", 0.01).cast("double").alias("estimated_active_customers")
+        F.approx_count_distinct(customer, 0.01).cast("double").alias("estimated_active_customers")
     )
 
 

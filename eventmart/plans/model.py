@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from eventmart.config import ACTIVATING_EVENTS, LIFECYCLE_EVENTS
 from eventmart.operators.keys import dense_key_over_distinct, with_dense_key
 from eventmart.operators.pick import first_non_null, latest
-from eventmart.plans.quality import arrival_key, arrival_sort
+from eventmart.plans.quality import ARRIVAL_ORDER, arrival_key, arrival_sort
 from eventmart.session import materialize
 
 # Largest dimension (in rows) that is broadcast to the fact join; larger ones are shuffled.
@@ -49,8 +49,14 @@ FACT_COLUMNS = (
     "_source_file",
 )
 
-STATUS_COLUMNS = ("policy_sk", "policy_id", "customer_sk", "status", "last_event_at", "last_event_type")
-RENEWALS_COLUMNS = ("event_date", "product_type", "renewal_count", "median_premium")
+# The stored fact's columns. Reading with them also works when no event was clean, as Parquet
+# folders by event type then hold no file.
+FACT_SCHEMA = (
+    "event_sk long, policy_sk long, customer_sk long, product_sk long, region_sk long, policy_id string, "
+    "customer_id string, event_type string, event_timestamp timestamp, event_date date, product_type string, "
+    "brand string, region string, premium_amount double, coverage_amount double, age_of_insured double, "
+    "_source_file string"
+)
 
 
 @dataclass(frozen=True)
@@ -156,6 +162,32 @@ def _status_of(event_type: F.Column) -> F.Column:
     return F.when(event_type.isin(*ACTIVATING_EVENTS), F.lit("active")).otherwise(F.lit("inactive"))
 
 
+def latest_status(clean: DataFrame) -> DataFrame:
+    """Status of each policy by natural keys, reduced to one row a policy before any join."""
+    lifecycle = clean.filter(F.col("event_type").isin(*LIFECYCLE_EVENTS))
+    picked = lifecycle.groupBy("policy_id").agg(
+        latest(["customer_id", "event_timestamp", "event_type"], F.struct("event_timestamp", arrival_key()))
+    )
+    return picked.select(
+        "policy_id",
+        F.col("_latest.customer_id").alias("customer_id"),
+        _status_of(F.col("_latest.event_type")).alias("status"),
+        F.col("_latest.event_timestamp").alias("last_event_at"),
+        F.col("_latest.event_type").alias("last_event_type"),
+    )
+
+
+def keyed_status(clean: DataFrame) -> DataFrame:
+    """The rows of :func:`mart_policy_status` from clean events, with keys looked up last."""
+    rows = materialize(
+        clean.select("policy_id", "customer_id", "event_type", "event_timestamp", *ARRIVAL_ORDER), "status-events"
+    )
+    policies = dense_key_over_distinct(rows, ["policy_id"], "policy_sk")
+    return latest_status(rows).join(policies, "policy_id").join(dim_customer(rows), "customer_id").select(
+        "policy_sk", "policy_id", "customer_sk", "status", "last_event_at", "last_event_type"
+    )
+
+
 def mart_policy_status(fact: DataFrame) -> DataFrame:
     """Latest lifecycle event per policy (ties to the later arrival) and the status it leaves."""
     lifecycle = fact.filter(F.col("event_type").isin(*LIFECYCLE_EVENTS))

@@ -102,8 +102,12 @@ def cancellation_propensity(fact: DataFrame, horizon_days: int = 91) -> DataFram
         .join(cancelled, "policy_id", "left")
         .na.fill(0.0, ["label"])
     )
-    if training.select("label").distinct().count() < 2:
-        return spark.createDataFrame([], _OUTPUT)
+    after_end = F.timestamp_micros(F.lit(end_us + 1))
+    labels = training.agg(F.count_distinct("label").alias("kinds"), F.avg("label").alias("rate")).first()
+    if labels["kinds"] < 2:  # nothing to tell apart: every policy has the observed rate
+        return _active_at(fact, after_end).select(
+            "policy_id", now.alias("scored_at"), F.lit(labels["rate"] or 0.0).alias("cancellation_probability")
+        )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
@@ -113,7 +117,6 @@ def cancellation_propensity(fact: DataFrame, horizon_days: int = 91) -> DataFram
     )
     fitted = pipeline.fit(training)
 
-    after_end = F.timestamp_micros(F.lit(end_us + 1))
     current = _active_at(fact, after_end).join(_features(fact, after_end), "policy_id")
     return fitted.transform(current).select(
         "policy_id",

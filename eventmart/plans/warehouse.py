@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from eventmart.config import QUARANTINE_TABLE, WAREHOUSE_TABLES
 from eventmart.plans import model as M
-from eventmart.plans.quality import QUARANTINE_COLUMNS, validate_staged
-from eventmart.session import prepare
+from eventmart.plans.quality import QUARANTINE_COLUMNS, clean_rows, validate_staged
+from eventmart.session import materialize, prepare
 from eventmart.sources.deliveries import extract_raw_events
 from eventmart.sources.staged import conform_staged
 
@@ -37,18 +37,34 @@ def _partitions(spark: SparkSession) -> int:
 def write_fact(fact: DataFrame, path: str) -> None:
     """Fact partitioned by event_type, rows ordered by event_date then product_type within it.
 
-    Range partitioning on (event_type, event_date, product_type) spreads the rows evenly over
-    tasks, even though there are only four event types, and lets each task write long sorted
+    Range partitioning on these and, last, the event's own key spreads the rows evenly over tasks,
+    even if one day brings most renewals of a product, and lets each task write long sorted
     runs into few folders; Parquet min/max statistics then skip row groups on date and product.
     """
-    keys = ["event_type", "event_date", "product_type"]
+    keys = ["event_type", "event_date", "product_type", "event_sk"]
     laid_out = fact.repartitionByRange(_partitions(fact.sparkSession), *keys).sortWithinPartitions(*keys)
     laid_out.write.mode("overwrite").partitionBy("event_type").parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read a written fact back in its column order (the partition column moves to the end on disk)."""
-    return spark.read.parquet(path).select(*M.FACT_COLUMNS)
+    return spark.read.schema(M.FACT_SCHEMA).parquet(path).select(*M.FACT_COLUMNS)
+
+
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read a written table of the warehouse back, with its columns in order."""
+    return read_fact(spark, path) if name == "fact_policy_events" else spark.read.parquet(path)
+
+
+def open_warehouse(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
+    """The tables that a full refresh left under ``output_root``, by name and ready for SQL.
+
+    Nothing is rebuilt, and no session that wrote the tables is needed.
+    """
+    prepare(spark)
+    paths = WarehousePaths(output_root)
+    publish(spark, {name: paths.table(name) for name in WAREHOUSE_TABLES})
+    return {name: spark.table(name) for name in WAREHOUSE_TABLES}
 
 
 def write_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
@@ -70,7 +86,7 @@ def write_quarantine(quarantine: DataFrame, path: str) -> None:
 def publish(spark: SparkSession, tables: dict[str, str]) -> None:
     """Make each written table queryable by name in SQL, replacing earlier definitions."""
     for name, path in tables.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        read_table(spark, name, path).createOrReplaceTempView(name)
 
 
 @dataclass(frozen=True)
@@ -171,18 +187,19 @@ def full_refresh(
     write_table(raw, raw_path)
     staged = conform_staged(spark.read.parquet(raw_path))
 
-    built = M.build_model(validate_staged(staged))
+    validated = materialize(validate_staged(staged), "validated-events")
+    built = M.build_model(validated)
     written = write_model(spark, built, paths, on_table_written)
     publish(spark, {name: written[name] for name in WAREHOUSE_TABLES})
 
     raw_count = spark.read.parquet(raw_path).count()
-    clean_count = spark.read.parquet(written["fact_policy_events"]).count()
+    clean_count = clean_rows(validated).count()
     quarantine_count = spark.read.parquet(written[QUARANTINE_TABLE]).count()
     return spark.createDataFrame([(run, raw_count, clean_count, quarantine_count)], _RUN_SCHEMA)
 
 
 def table_counts(spark: SparkSession, tables: dict[str, str], names: tuple[str, ...]) -> DataFrame:
     """One row per table: its name and the row count read back from storage."""
-    rows = [(name, spark.read.parquet(tables[name]).count()) for name in names]
+    rows = [(name, read_table(spark, name, tables[name]).count()) for name in names]
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
