@@ -13,6 +13,7 @@ from eventmart.llm.near_copies import group_near_copies
 from eventmart.llm.neighbours import neighbour_graph, search_graph, usable_vectors
 from eventmart.llm.passages import remove_repeated_passages
 from eventmart.llm.pieces import encode_documents
+from eventmart.llm.repeats import remove_repeats
 from eventmart.llm.scoring import score_documents
 from eventmart.llm.text import held_out
 from eventmart.llm.toxicity import fit_toxicity, toxicity_score
@@ -93,3 +94,10 @@ def score_document_probability(spark: SparkSession, tables: str) -> DataFrame:
     return score_documents(docs, docs.filter(~held_out("doc_id", 7, 2))).select(
         "doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def remove_document_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice anywhere."""
+    return remove_repeats(_table(spark, tables, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
