@@ -3,7 +3,9 @@
 One hash function orders all shingles; the least values of a document are its sketch. Documents that
 keep a common value meet in the inverted list of that value. Of its values each document is listed
 under the rarest only: sketches of similar sets overlap so much that they still meet, while texts
-that merely share a common phrase do not.
+that merely share a common phrase do not. An entry keeps its rank, rarest first. Where two sets meet
+first, all that they share ranks no earlier, so that ranks and sizes rule out most pairs of sets that
+are alike but not similar enough.
 
 Comparing all members of a list with each other would be quadratic. Instead a few leaders of each
 list are compared with the others. A pair's similarity is first estimated from the union of its
@@ -52,7 +54,7 @@ def _settle(held: Holdings) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lists(sets: DataFrame, threshold: float) -> DataFrame:
-    """``value`` and ``set_id``: each set under its rarest values, if others have them too."""
+    """``value``, ``set_id`` and ``rank``: each set under its rarest values, if others have them too."""
 
     def kept(row: dict) -> tuple[np.ndarray, np.ndarray]:
         values = np.array(row["sketch"], np.uint64)
@@ -80,7 +82,23 @@ def _lists(sets: DataFrame, threshold: float) -> DataFrame:
     overlap = F.when(F.col("held") <= threshold * SKETCH, F.ceil(F.col("held") * threshold)).otherwise(
         int(threshold * SKETCH - CERTAIN * (SKETCH * threshold * (1 - threshold)) ** 0.5)
     )
-    return counted.withColumn("rank", rank).filter(F.col("rank") <= F.col("held") - overlap + 1).select("value", "set_id")
+    lists = counted.withColumn("rank", rank).filter(F.col("rank") <= F.col("held") - overlap + 1).select("value", "set_id", "rank")
+    lists = materialize(lists, "sketch-lists")
+    return lists.join(lists.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value"), "value")
+
+
+def _least_common(size: Column, other: Column, percent: int) -> Column:
+    """How many values the sketches of similar sets of these sizes share at least."""
+    larger = F.greatest(size, other)
+    exact = F.floor(((size + other) * percent + 99 + percent) / (100 + percent))
+    part = (size + other) * percent / (larger * (100 + percent))
+    sampled = F.floor(part * SKETCH - F.sqrt(part * (1 - part) * SKETCH) * CERTAIN)
+    return F.when(larger <= SKETCH, exact).otherwise(sampled)
+
+
+def _early_enough(rank: Column, size: Column, other: Column, percent: int) -> Column:
+    """Whether the values from ``rank`` on suffice for what similar sets of these sizes share."""
+    return rank <= F.least(size, F.lit(SKETCH)) - _least_common(size, other, percent) + 1
 
 
 def _may_be_similar(sketch: str, size: str, other: str, other_size: str, percent: int) -> Column:
@@ -139,7 +157,7 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
         F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("sketch").alias("sketch"),
         F.first("n_shingles").alias("n"),
     )
-    lists = materialize(_lists(sets, percent / 100), "sketch-lists")
+    lists = materialize(_lists(sets, percent / 100), "shared-lists")
     members = lists.select("set_id").distinct()
 
     def whole_sets(part: pa.RecordBatch) -> dict:
@@ -170,17 +188,26 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
             break
         turn += 1
         order = -F.col("size") if joining else F.col("size")
+        late = ~_early_enough(F.col("rank"), F.col("n"), F.col("n"), percent)  # meets few others here
         # Slots spread a list's sets over several leaders.
         slot = F.pmod(F.xxhash64("set_id"), F.lit(leaders))
         leading = active.groupBy("value", slot.alias("slot")).agg(
-            F.min(F.struct(order.alias("size"), F.xxhash64("set_id", F.lit(turn)), "component", "set_id", "n", "short")).alias("leader")
-        ).select("value", *(F.col(f"leader.{name}").alias(f"leader_{name}") for name in ("size", "set_id", "component", "n", "short")))
+            F.min(F.struct(
+                order.alias("size"), late.alias("late"), F.xxhash64("set_id", F.lit(turn)), "component", "set_id", "n", "rank", "short"
+            )).alias("leader")
+        ).select("value", *(
+            F.col(f"leader.{name}").alias(f"leader_{name}") for name in ("size", "set_id", "component", "n", "rank", "short")
+        ))
         if not joining:  # members of a list's largest group are met by the others
             largest = active.groupBy("value").agg(F.max(F.struct("size", "component")).getField("component").alias("largest"))
             leading = leading.join(largest, "value").filter(F.col("leader_component") != F.col("largest"))
             leading = leading.drop("largest")
-        fits = (F.col("component") != F.col("leader_component")) & _may_be_similar(
-            "short", "n", "leader_short", "leader_n", percent
+        size, leader_size = F.col("n"), F.col("leader_n")
+        fits = (
+            (F.col("component") != F.col("leader_component"))
+            & _early_enough(F.col("rank"), size, leader_size, percent)
+            & _early_enough(F.col("leader_rank"), leader_size, size, percent)
+            & _may_be_similar("short", "n", "leader_short", "leader_n", percent)
         )
         met = active.join(leading.withColumnRenamed("value", "led"), (F.col("value") == F.col("led")) & fits)
         if joining:
@@ -200,7 +227,7 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
         if joining:
             joining = found.count() * 20 > active.select("set_id").distinct().count()
         else:
-            lists = active.select("value", "set_id").join(
+            lists = active.select("value", "set_id", "rank").join(
                 leading.select("value", F.col("leader_set_id").alias("set_id")), ["value", "set_id"], "left_anti"
             )
             leaders *= 4
