@@ -7,11 +7,11 @@ that merely share a common phrase do not. An entry keeps its rank, rarest first.
 first, all that they share ranks no earlier, so that ranks and sizes rule out most pairs of sets that
 are alike but not similar enough.
 
-Comparing all members of a list with each other would be quadratic. Instead a few leaders of each
-list are compared with the others. A pair's similarity is first estimated from the union of its
-sketches and then computed on the whole sets. Links join groups, and lists that lie in one group
-are done; the others go on with other leaders until no two members of different groups are left
-that have not met. Only the groups matter, so no link is lost.
+Comparing all members of a list with each other would be quadratic. Instead all first meet one leader
+of their list. A pair's similarity is first estimated from the union of its sketches and then computed
+on the whole sets. Links join groups, and lists that lie in one group are done; the others go on with
+other leaders as long as many sets find a group. Then those outside the largest group of their list
+meet all sets of other groups in it. Only the groups matter, so no link is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ CERTAIN = 4.5
 # is over four standard deviations.
 ESTIMATE = 32
 MARGIN = 0.28
+# What is known of a set that others are compared with.
+_LEADER = ("component", "set_id", "n", "rank", "short")
 
 _HASHES = WordHashes()
 
@@ -174,42 +176,38 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     links = None
     short = F.slice("sketch", 1, ESTIMATE).alias("short")
     labels = listed.select("set_id", "n", short, F.col("set_id").alias("component"))
-    # First every set meets one leader a round, as long as many groups grow together. Then leaders
-    # meet all others of their list, until each list lies in one group or its leaders have run out.
-    joining, leaders, turn = True, 1, 0
+    joining, turn = True, 0
     while True:
         sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
         active = lists.join(labels.join(sizes, "component"), "set_id")
         open_lists = active.groupBy("value").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        ).filter("low < high").select("value")
-        active = materialize(active.join(open_lists, "value"), "open-lists")
+            F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"),
+        ).filter("low < high").drop("low", "high")
+        # Similar sets share the fewest values if their sizes differ most, so the ends of a list's sizes decide.
+        size = F.col("n")
+        smallest = F.greatest("least", F.ceil(size * percent / 100))
+        largest = F.least("most", F.floor(size * 100 / percent))
+        useful = _early_enough(F.col("rank"), size, smallest, percent) | _early_enough(F.col("rank"), size, largest, percent)
+        active = materialize(active.join(open_lists, "value").filter(useful).drop("least", "most"), "open-lists")
         if active.isEmpty():
             break
         turn += 1
-        order = -F.col("size") if joining else F.col("size")
-        late = ~_early_enough(F.col("rank"), F.col("n"), F.col("n"), percent)  # meets few others here
-        # Slots spread a list's sets over several leaders.
-        slot = F.pmod(F.xxhash64("set_id"), F.lit(leaders))
-        leading = active.groupBy("value", slot.alias("slot")).agg(
-            F.min(F.struct(
-                order.alias("size"), late.alias("late"), F.xxhash64("set_id", F.lit(turn)), "component", "set_id", "n", "rank", "short"
-            )).alias("leader")
-        ).select("value", *(
-            F.col(f"leader.{name}").alias(f"leader_{name}") for name in ("size", "set_id", "component", "n", "rank", "short")
-        ))
-        if not joining:  # members of a list's largest group are met by the others
+        if joining:
+            late = ~_early_enough(F.col("rank"), F.col("n"), F.col("n"), percent)  # meets few others here
+            first = F.struct((-F.col("size")).alias("size"), late.alias("late"), F.xxhash64("set_id", F.lit(turn)), *_LEADER)
+            leading = active.groupBy("value").agg(F.min(first).alias("leader")).select("value", "leader.*")
+        else:
             largest = active.groupBy("value").agg(F.max(F.struct("size", "component")).getField("component").alias("largest"))
-            leading = leading.join(largest, "value").filter(F.col("leader_component") != F.col("largest"))
-            leading = leading.drop("largest")
-        size, leader_size = F.col("n"), F.col("leader_n")
+            leading = active.join(largest, "value").filter(F.col("component") != F.col("largest"))
+        leading = leading.select("value", "size", *_LEADER).toDF("led", "leader_size", *(f"leader_{name}" for name in _LEADER))
+        leader_size = F.col("leader_n")
         fits = (
             (F.col("component") != F.col("leader_component"))
             & _early_enough(F.col("rank"), size, leader_size, percent)
             & _early_enough(F.col("leader_rank"), leader_size, size, percent)
             & _may_be_similar("short", "n", "leader_short", "leader_n", percent)
         )
-        met = active.join(leading.withColumnRenamed("value", "led"), (F.col("value") == F.col("led")) & fits)
+        met = active.join(leading, (F.col("value") == F.col("led")) & fits)
         if joining:
             met = met.groupBy("set_id").agg(
                 F.min(F.struct("leader_size", "leader_set_id")).getField("leader_set_id").alias("leader_set_id")
@@ -224,13 +222,9 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
             labels = materialize(labels.drop("component").join(
                 linked.withColumnRenamed("node", "set_id"), "set_id", "left"
             ).select("set_id", "n", "short", F.coalesce("component", "set_id").alias("component")), "set-groups")
-        if joining:
-            joining = found.count() * 20 > active.select("set_id").distinct().count()
-        else:
-            lists = active.select("value", "set_id", "rank").join(
-                leading.select("value", F.col("leader_set_id").alias("set_id")), ["value", "set_id"], "left_anti"
-            )
-            leaders *= 4
+        if not joining:
+            break
+        joining = found.count() * 20 > active.select("set_id").distinct().count()
 
     grouped = sketched.drop("sketch").join(labels, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
