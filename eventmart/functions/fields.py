@@ -110,7 +110,9 @@ def _unquote_value(token: Column) -> Column:
     """Value of one token: quoted text unescaped, a number as written, literals null."""
     quoted = token.startswith("'") | token.startswith('"')
     number = token.rlike("^" + _NUMBER + "$")
-    unescaped = F.from_json(F.concat(F.lit('{"v":'), token, F.lit("}")), "v string", _JSON_OPTIONS)
+    # JSON has no \xNN escape; the same character is \u00NN there.
+    json_text = F.regexp_replace(token, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    unescaped = F.from_json(F.concat(F.lit('{"v":'), json_text, F.lit("}")), "v string", _JSON_OPTIONS)
     return (
         F.when(quoted, unescaped.getField("v"))
         .when(number, token)

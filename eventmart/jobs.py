@@ -417,11 +417,12 @@ def warehouse_from_all_sources(spark: SparkSession, tables: str) -> DataFrame:
         .unionByName(delivered_validated(spark, tables))
         .unionByName(P.validate_partner(partner_feed(spark, tables)))
     )
+    events = materialize(events, "all-events")
     built = M.build_model(events)
     paths = W.WarehousePaths(scratch_path(spark, "all-sources"))
     written = W.write_model(spark, built, paths)
     names = ("quarantined_events",) + WAREHOUSE_TABLES
     counts = W.table_counts(spark, written, names)
-    clean_count = spark.read.parquet(written["fact_policy_events"]).count()
+    clean_count = Q.clean_rows(events).count()
     extra = spark.createDataFrame([("clean_events", clean_count)], counts.schema)
     return extra.unionByName(counts)

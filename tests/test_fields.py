@@ -30,6 +30,8 @@ DECODE_CASES = [
     ("{'type': 'a', 'notes': 'x: None, y', 'brand': 'b'}", ("a", "b")),
     ("{'type': {'nested': 1}, 'brand': 'b'}", (None, None)),
     ("{'type': None, 'brand': None}", (None, None)),
+    (r"{'type': 'home', 'brand': 'Z\xfcr\xeec'}", ("home", "Zürîc")),
+    (r"{'type': 'home', 'brand': 'a\\x41'}", ("home", r"a\x41")),
 ]
 
 
