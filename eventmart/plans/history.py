@@ -106,6 +106,16 @@ def active_spells(fact: DataFrame) -> DataFrame:
     )
 
 
+def reactivation_counts(fact: DataFrame) -> DataFrame:
+    """``policy_id`` and ``reactivations``: how often an activating event directly follows a cancellation."""
+    lifecycle = fact.filter(F.col("event_type").isin(*LIFECYCLE_EVENTS)).select(
+        "event_sk", "policy_id", "event_type", "event_timestamp"
+    )
+    linked = _with_previous(_in_policy_order(lifecycle), ["event_type"])
+    again = linked.filter(F.col("event_type").isin(*ACTIVATING_EVENTS) & (F.col("prev_event_type") == "cancellation"))
+    return again.groupBy("policy_id").agg(F.count(F.lit(1)).alias("reactivations"))
+
+
 def reactivated_policies(fact: DataFrame) -> DataFrame:
     """Policies renewed or repurchased strictly after their first cancellation."""
     first_cancel = (

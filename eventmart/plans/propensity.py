@@ -18,8 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.config import ACTIVATING_EVENTS
-from eventmart.plans.history import status_as_of
+from eventmart.plans.history import reactivation_counts, status_as_of
 
 FEATURES = (
     "tenure_days",
@@ -49,19 +48,18 @@ def _features(fact: DataFrame, as_of: Column) -> DataFrame:
         F.count_if(F.col("event_type") == "renewal").cast("double").alias("renewals"),
         F.count_if(F.col("event_type") == "claim").cast("double").alias("claims"),
         F.count_if(F.col("event_type") == "cancellation").cast("double").alias("cancellations"),
-        F.count_if(F.col("event_type").isin(*ACTIVATING_EVENTS)).cast("double").alias("activations"),
         F.max_by("premium_amount", priced).alias("last_premium"),
         F.max_by("coverage_amount", order).alias("coverage_amount"),
         F.max_by("age_of_insured", order).alias("age_of_insured"),
     )
-    return agg.select(
+    return agg.join(reactivation_counts(past), "policy_id", "left").select(
         "policy_id",
         days("first_at").alias("tenure_days"),
         days("last_at").alias("days_since_last_event"),
         "renewals",
         "claims",
         "cancellations",
-        F.least(F.col("cancellations"), F.col("activations")).alias("reactivations"),
+        F.coalesce("reactivations", F.lit(0)).cast("double").alias("reactivations"),
         F.coalesce("last_premium", F.lit(0.0)).alias("last_premium"),
         F.coalesce("coverage_amount", F.lit(0.0)).alias("coverage_amount"),
         F.coalesce("age_of_insured", F.lit(0.0)).alias("age_of_insured"),

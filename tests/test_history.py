@@ -109,3 +109,14 @@ def test_top_claims_and_summary(fact, by_policy):
     ranked = sorted(((-n, pid) for pid, n in claims.items() if n), key=lambda x: (x[0], x[1].encode()))[:20]
     got = [(r.policy_id, r.claim_count) for r in A.top_policies_by_claims(fact).orderBy("claim_rank").collect()]
     assert got == [(pid, -n) for n, pid in ranked]
+
+
+def test_reactivations_count_returns_not_cancellations(spark):
+    """Made-up histories: two cancellations in a row are followed by one return."""
+    histories = {"twice": "purchase cancellation cancellation claim renewal", "once": "purchase renewal cancellation",
+                 "back": "cancellation renewal cancellation purchase"}
+    rows = [(10 * i + k, policy, event, dt.datetime(2024, 1, 1 + k))
+            for i, (policy, events) in enumerate(histories.items()) for k, event in enumerate(events.split())]
+    fact = spark.createDataFrame(rows, "event_sk long, policy_id string, event_type string, event_timestamp timestamp")
+    found = {r.policy_id: r.reactivations for r in H.reactivation_counts(fact).collect()}
+    assert found == {"twice": 1, "back": 2}
