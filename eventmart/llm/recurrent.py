@@ -33,6 +33,22 @@ class RecurrentModel:
             "class": draw(hidden, classes), "class_bias": np.zeros(classes, np.float32),
             "word": draw(classes, hidden, classes), "word_bias": np.zeros((classes, classes), np.float32),
         }
+        self.mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
+        self.spread = {name: np.zeros_like(value) for name, value in self.weights.items()}
+        self.turn = 0.0
+
+    def learnt(self) -> np.ndarray:
+        """All that training changes, as one array; models that started alike are merged by its mean."""
+        parts = [value.ravel() for held in (self.weights, self.mean, self.spread) for value in held.values()]
+        return np.concatenate([*parts, [self.turn]]).astype(np.float64)
+
+    def resume(self, learnt: np.ndarray) -> None:
+        at = 0
+        for held in (self.weights, self.mean, self.spread):
+            for name, value in held.items():
+                held[name] = learnt[at:at + value.size].reshape(value.shape).astype(np.float32)
+                at += value.size
+        self.turn = float(learnt[at])
 
     def _step(self, token: np.ndarray, state: np.ndarray) -> tuple:
         size = self.hidden
@@ -70,43 +86,44 @@ class RecurrentModel:
                 back[at] += error @ w["word"][c].T
         return total, back
 
-    def train(self, texts: list[np.ndarray], streams: int = 32, window: int = 16, passes: int = 2, rate: float = 0.01) -> None:
-        """Fit to token arrays, each ending with ``END``, laid end to end in parallel streams."""
-        tokens = np.concatenate([[END], *texts]).astype(np.int64) if texts else np.zeros(1, np.int64)
-        length = (len(tokens) - 1) // streams
-        if length < 2:
-            streams, length = 1, len(tokens) - 1
-        given = tokens[:-1][:streams * length].reshape(streams, length)
-        wanted = tokens[1:][:streams * length].reshape(streams, length)
-        mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        spread, turn, size = {name: np.zeros_like(value) for name, value in self.weights.items()}, 0, self.hidden
-        for _ in range(passes):
-            state = np.zeros((streams, size), np.float32)
-            for start in range(0, length, window):
-                slope = {name: np.zeros_like(value) for name, value in self.weights.items()}
-                steps, states = [], []
-                for at in range(start, min(start + window, length)):
-                    state, kept = self._step(given[:, at], state)
-                    steps.append(kept)
-                    states.append(state)
-                _, back = self._output(np.concatenate(states), wanted[:, start:start + len(steps)].T.ravel(), slope)
-                ahead = np.zeros_like(state)
-                for (token, before, own, reset, keep, new), error in zip(reversed(steps), reversed(np.split(back, len(steps)))):
-                    error = error + ahead
-                    into_new = error * (1 - keep) * (1 - new * new)
-                    into_keep = error * (before - new) * keep * (1 - keep)
-                    into_reset = into_new * own[:, 2 * size:] * reset * (1 - reset)
-                    np.add.at(slope["input"], token, np.hstack([into_reset, into_keep, into_new]))
-                    inner = np.hstack([into_reset, into_keep, into_new * reset])
-                    slope["state"] += before.T @ inner
-                    ahead = (error * keep + inner @ self.weights["state"].T) * (token != END)[:, None]
-                turn += 1
-                for name, value in self.weights.items():  # Adam
-                    step = np.clip(slope[name] / streams, -1, 1)
-                    mean[name] += 0.1 * (step - mean[name])
-                    spread[name] += 0.001 * (step * step - spread[name])
-                    scale = np.sqrt(spread[name] / (1 - 0.999 ** turn)) + 1e-8
-                    value -= (rate * mean[name] / (1 - 0.9 ** turn) / scale).astype(np.float32)
+    def train(self, texts: list[np.ndarray], window: int = 16, rate: float = 0.01) -> None:
+        """One pass over token arrays, each ending with ``END``, laid end to end in parallel streams.
+
+        Further calls go on from there. Many texts make more streams, as long as each stays long.
+        """
+        tokens = np.concatenate([[END], *texts]).astype(np.int64)
+        count, size = len(tokens) - 1, self.hidden
+        streams = min(max(count // 6000, 32), 256) if count >= 64 else 1
+        length = -(-count // streams)
+        # Streams overlap by a few tokens where they do not divide the texts evenly.
+        places = np.linspace(0, count - length, streams).astype(np.int64)[:, None] + np.arange(length)
+        given, wanted = tokens[places], tokens[places + 1]
+        state = np.zeros((streams, size), np.float32)
+        for start in range(0, length, window):
+            slope = {name: np.zeros_like(value) for name, value in self.weights.items()}
+            steps, states = [], []
+            for at in range(start, min(start + window, length)):
+                state, kept = self._step(given[:, at], state)
+                steps.append(kept)
+                states.append(state)
+            _, back = self._output(np.concatenate(states), wanted[:, start:start + len(steps)].T.ravel(), slope)
+            ahead = np.zeros_like(state)
+            for (token, before, own, reset, keep, new), error in zip(reversed(steps), reversed(np.split(back, len(steps)))):
+                error = error + ahead
+                into_new = error * (1 - keep) * (1 - new * new)
+                into_keep = error * (before - new) * keep * (1 - keep)
+                into_reset = into_new * own[:, 2 * size:] * reset * (1 - reset)
+                np.add.at(slope["input"], token, np.hstack([into_reset, into_keep, into_new]))
+                inner = np.hstack([into_reset, into_keep, into_new * reset])
+                slope["state"] += before.T @ inner
+                ahead = (error * keep + inner @ self.weights["state"].T) * (token != END)[:, None]
+            self.turn += 1
+            for name, value in self.weights.items():  # Adam
+                step = np.clip(slope[name] / streams, -1, 1)
+                self.mean[name] += 0.1 * (step - self.mean[name])
+                self.spread[name] += 0.001 * (step * step - self.spread[name])
+                scale = np.sqrt(self.spread[name] / (1 - 0.999 ** self.turn)) + 1e-8
+                value -= (rate * self.mean[name] / (1 - 0.9 ** self.turn) / scale).astype(np.float32)
 
     def score(self, texts: list[np.ndarray], window: int = 64) -> np.ndarray:
         """Base-10 log-probability of each whole token array."""

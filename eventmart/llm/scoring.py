@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,9 @@ from eventmart.session import materialize
 # The most frequent words travel to all tasks (16 bytes each); the others are joined.
 SENT_WORDS = 500_000
 GATHERED = 4_000_000
-TRAINING_DOCUMENTS = 600
+# Each task trains a copy of the model, for which it needs enough texts.
+TASK_DOCUMENTS = 600
+PASSES = 2
 
 _HASHES = WordHashes()
 _SCORED = """doc_id long, row_key long, n_tokens long, known long, counts double, words double, others long,
@@ -54,14 +58,44 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: i
     return np.where(keys[at] == wanted, values[at], missing)
 
 
+def _train(model: RecurrentModel, training: DataFrame, texts: int, ids: Callable[[np.ndarray], np.ndarray]) -> None:
+    """Fit the model to all texts: in each pass every task trains a copy on its share, and the copies are averaged."""
+    context = training.sparkSession.sparkContext
+    shares = training.select("text").coalesce(max(1, texts // TASK_DOCUMENTS))
+    for _ in range(PASSES if texts else 0):
+        start = context.broadcast((model, model.learnt()))
+
+        def learn(batches):
+            model, learnt = start.value
+            model.resume(learnt)
+            parts, size, total = [], 0, 0
+            for part in slices(batches):
+                for text in part.column("text").to_pylist():
+                    parts.append(ids(_hashes(text)))
+                    size += len(parts[-1])
+                if size > GATHERED:
+                    model.train(parts)
+                    parts, size, total = [], 0, total + size
+            if parts:
+                model.train(parts)
+            total += size
+            if total:
+                yield pa.RecordBatch.from_pydict({"tokens": [total], "learnt": [(model.learnt() * total).tobytes()]})
+
+        tokens, learnt = shares.mapInArrow(learn, "tokens long, learnt binary").rdd.map(
+            lambda row: (row["tokens"], np.frombuffer(row["learnt"]))
+        ).treeReduce(lambda one, other: (one[0] + other[0], one[1] + other[1]))
+        model.resume(learnt / tokens)
+
+
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` for every row.
 
     Tokens are the words between ASCII white space and one end; null texts have just the end. The base
     score is that of independent words with counts from all of ``training``, plus one. ``score`` is the
     recurrent model's, whose vocabulary are the most frequent words; another word has the probability
-    of its kind times that of its count among them. The model is fitted to about 600 documents of
-    ``training``, chosen by a hash of the id. Repeated rows have equal results.
+    of its kind times that of its count among them. The model is fitted to all of ``training``.
+    Repeated rows have equal results.
     """
     counted = materialize(count_words(training), "word-counts")
     texts = training.count()
@@ -81,9 +115,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     def ids(hashes: np.ndarray) -> np.ndarray:
         return np.append(_lookup(vocabulary, places, hashes, OTHER), END)
 
-    share = min(1.0, TRAINING_DOCUMENTS / max(texts, 1))
-    sample = training.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("doc_id", "text")
-    model.train([ids(_hashes(row["text"])) for row in sample.orderBy("doc_id", "text").toLocalIterator()])
+    _train(model, training, texts, ids)
     sent = docs.sparkSession.sparkContext.broadcast((model, keys, values))
 
     def score(batches):

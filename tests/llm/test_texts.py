@@ -155,3 +155,20 @@ def test_scores_of_held_out_texts(spark):
     scored = score_documents(docs, docs.filter("doc_id % 5 <> 0")).filter("doc_id % 5 = 0")
     total = scored.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base"), F.min("n_tokens").alias("n")).first()
     assert total.score > 0.7 * total.base and total.n == 1
+
+
+def test_word_order_is_learnt_from_all_texts(spark):
+    made = random.Random(5)
+    # A quarter of the made-up texts, by a hash of the id, have their words in random order.
+    hashes = spark.range(3000).select("id", F.expr("pmod(xxhash64(id), 1000000)").alias("hash")).collect()
+    rows = []
+    for n, found in hashes:
+        first = made.randrange(5)
+        text = ["abcde"[(first + i) % 5] for i in range(60)]
+        if found < 250_000:
+            made.shuffle(text)
+        rows.append((n, " ".join(text), found >= 250_000))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ordered boolean")
+    asked = docs.filter("doc_id % 5 = 0 and ordered")
+    total = score_documents(asked, docs.filter("doc_id % 5 <> 0")).agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert total.score > 0.8 * total.base
