@@ -2,11 +2,12 @@
 
 NN-descent rests on one observation: a neighbour of a neighbour is likely a neighbour. Trees of random
 cuts give every vector some first neighbours. Then, round by round, all vectors that are linked to the
-same one are introduced to each other, and each keeps the best it has met. A query walks the finished
-graph greedily: it looks at the neighbours of the best vectors found so far until none gets closer.
+same one are introduced to each other, and each keeps the best it has met, until few links change. A
+query walks the finished graph greedily: it looks at the neighbours of the best vectors found so far
+until none gets closer.
 
-Every round moves links with their vectors through joins and aggregations keyed by vector id; no task
-holds more than its share of the vectors, and a popular vector is introduced in several batches.
+Every round moves links with their vectors through joins and aggregations keyed by vector id. The links around a popular vector
+are cut into blocks, and every two blocks meet.
 """
 
 from __future__ import annotations
@@ -20,9 +21,13 @@ from eventmart.llm.text import map_slices
 from eventmart.session import materialize
 
 LINKS = "a long, b long, score double"
-# Vectors introduced to each other at a time; those with more links take part in several batches.
-BATCH = 80
+# Links in a block around a popular vector; up to two blocks meet at once.
+BLOCK = 200
 LEAF = 200
+# Vectors in a tree of random cuts.
+TREE = 2000
+# Rounds end when a smaller share of the links is new.
+SETTLED = 0.01
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -42,9 +47,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _cosines(unit: np.ndarray) -> np.ndarray:
+    """All cosines, without the last digits, which differ from one product to another."""
+    return np.round(unit @ unit.T, 12)
+
+
 def _closest(ids: np.ndarray, unit: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best ``count`` of a batch for each of its members."""
-    scores = unit @ unit.T
+    scores = _cosines(unit)
     scores[ids[:, None] == ids[None, :]] = -2
     count = min(count, len(ids) - 1)
     best = np.argpartition(-scores, count - 1, axis=1)[:, :count] if count else np.empty((len(ids), 0), int)
@@ -61,8 +71,8 @@ def _links(found: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def _first_links(vectors: DataFrame, seed: int, count: int) -> DataFrame:
-    """Neighbours within the leaves of one tree of random cuts."""
+def _first_links(vectors: DataFrame, seed: int, count: int, trees: int) -> DataFrame:
+    """Neighbours within the leaves of trees of random cuts, each over one range of the vectors."""
 
     def leaves(batches):
         random = np.random.default_rng(seed)
@@ -78,53 +88,84 @@ def _first_links(vectors: DataFrame, seed: int, count: int) -> DataFrame:
                     found.append(_closest(ids[rows], unit[rows], count))
             yield _links(found)
 
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.size("vector")
     cut = np.random.default_rng(seed).normal(size=4096).tolist()
     along = F.aggregate(
         F.zip_with("vector", F.slice(F.array(*map(F.lit, cut[:64])), F.lit(1), size), lambda x, y: x * F.coalesce(y, F.lit(0.0))),
         F.lit(0.0), lambda total, x: total + x,
     ) / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    return vectors.repartitionByRange(max(1, min(partitions, 12)), along, "id").mapInArrow(leaves, LINKS)
+    # In order, so that the batches of different trees hold different vectors even within one range.
+    return vectors.repartitionByRange(trees, along, "id").sortWithinPartitions(along, "id").mapInArrow(leaves, LINKS)
 
 
 def _keep_best(links: DataFrame, count: int) -> DataFrame:
-    best = F.slice(F.sort_array(F.collect_set(F.struct("score", "b")), asc=False), 1, count)
-    return links.groupBy("a").agg(best.alias("best")).select("a", F.explode("best").alias("link")).select(
-        "a", F.col("link.b").alias("b"), F.col("link.score").alias("score")
+    """The closest ``count`` links of each vector, the smaller ids among equals; ``fresh`` if found just now."""
+    once = links.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "b", "fresh"))), 1, count)
+    return once.groupBy("a").agg(best.alias("best")).select("a", F.explode("best").alias("link")).select(
+        "a", F.col("link.b").alias("b"), (-F.col("link.far")).alias("score"), F.col("link.fresh").alias("fresh")
+    )
+
+
+def _meetings(graph: DataFrame) -> DataFrame:
+    """``id``, ``fresh``, and the ``around``, ``low`` and ``high`` that it shares with those it is to meet.
+
+    Both ends of a link meet around each other, unless no link there is fresh.
+    """
+    near = graph.select(F.col("b").alias("id"), F.col("a").alias("around"), "fresh").union(
+        graph.select(F.col("a").alias("id"), F.col("b").alias("around"), "fresh")
+    ).groupBy("around", "id").agg(F.max("fresh").alias("fresh"))
+    blocks = F.when(F.count("*") > 2 * BLOCK, F.ceil(F.count("*") / BLOCK)).otherwise(1).cast("int")
+    sizes = near.groupBy("around").agg(blocks.alias("blocks"), F.max("fresh").alias("any")).filter("any").drop("any")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.expr("explode(if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), own)))")
+    return near.join(sizes, "around").withColumn("own", own).select("id", "fresh", "around", "own", others.alias("other")).select(
+        "id", "fresh", "around", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
 
 
-def neighbour_graph(vectors: DataFrame, count: int = 24, rounds: int = 3) -> DataFrame:
+def _introduce(table: pa.Table, count: int) -> pa.Table:
+    """Links between vectors that meet, if one of them is fresh there and they may be among the best."""
+    table = table.sort_by([(name, "ascending") for name in ("around", "low", "high", "id")])
+    ids, fresh, least = (table.column(name).to_numpy() for name in ("id", "fresh", "least"))
+    keys = np.stack([table.column(name).to_numpy() for name in ("around", "low", "high")])
+    unit, found = _matrix(table.column("vector")), []
+    edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), len(ids)]
+    for start, stop in zip(edges, edges[1:]):
+        part = slice(start, stop)
+        scores = _cosines(unit[part])
+        scores[(scores < least[part, None]) | ~(fresh[part, None] | fresh[None, part])] = -3
+        np.fill_diagonal(scores, -3)
+        # No more than the best of one meeting can stay, the smaller ids among equals.
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        kept = np.take_along_axis(scores, best, 1)
+        one, at = np.nonzero(kept > -3)
+        found.append((ids[part][one], ids[part][best[one, at]], kept[one, at]))
+    return pa.Table.from_batches([_links(found)])
+
+
+def neighbour_graph(vectors: DataFrame, count: int = 24) -> DataFrame:
     """Links ``a`` -> ``b`` with ``score`` (cosine): about the ``count`` nearest of every vector.
 
     ``vectors`` comes from :func:`usable_vectors`; all must have the same length.
     """
-    first = _first_links(vectors, 1, count)
+    size = vectors.count()
+    # Single precision halves what travels; the largest component becomes 1, so that none overflows.
+    largest = F.array_max(F.transform("vector", F.abs))
+    light = vectors.select("id", F.transform("vector", lambda x: x / largest).cast("array<float>").alias("vector"))
+    first = _first_links(light, 1, count, max(1, size // TREE))
     for seed in (2, 3):
-        first = first.union(_first_links(vectors, seed, count))
-    graph = materialize(_keep_best(first, count), "neighbours")
-
-    def introduce(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("around", "ascending")])
-        around, ids, unit = table.column("around").to_numpy(), table.column("id").to_numpy(), _matrix(table.column("vector"))
-        found = []
-        for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(around)) + 1):
-            for part in np.array_split(rows, -(-len(rows) // BATCH)):
-                if len(part) > 1:
-                    found.append(_closest(ids[part], unit[part], 8))
-        return pa.Table.from_batches([_links(found)])
-
-    for _ in range(rounds):
-        # Both ends of a link meet around each other; a popular vector's links are dealt to several tasks.
-        near = graph.select(F.col("b").alias("id"), F.col("a").alias("around")).union(
-            graph.select(F.col("a").alias("id"), F.col("b").alias("around"))
-        ).distinct()
-        part = F.pmod(F.xxhash64("around", F.pmod(F.xxhash64("id"), F.lit(4))), F.lit(64))
-        met = near.join(vectors, "id").withColumn("part", part).groupBy("part").applyInArrow(
-            lambda table: introduce(table), LINKS
-        )
-        graph = materialize(_keep_best(graph.union(met), count), "neighbours")
+        first = first.union(_first_links(light, seed, count, max(1, size // TREE)))
+    graph = materialize(_keep_best(first.withColumn("fresh", F.lit(True)), count), "neighbours")
+    while graph.filter("fresh").count() > SETTLED * count * size:
+        least = graph.groupBy("a").agg(F.when(F.count("*") < count, -2.0).otherwise(F.min("score")).alias("least"))
+        known = light.join(least, F.col("id") == F.col("a"), "left").select("id", "vector", F.coalesce("least", F.lit(-2.0)).alias("least"))
+        met = _meetings(graph).join(known, "id").withColumn(
+            "part", F.pmod(F.xxhash64("around", "low", "high"), F.lit(64))
+        ).groupBy("part").applyInArrow(lambda table: _introduce(table, count), LINKS)
+        graph = materialize(_keep_best(
+            graph.withColumn("fresh", F.lit(False)).union(met.withColumn("fresh", F.lit(True))), count
+        ), "neighbours")
     return graph
 
 

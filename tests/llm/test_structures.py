@@ -1,10 +1,12 @@
 """Chat trees by an exact round trip, and nearest neighbours by their recall."""
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from eventmart.llm.chat import pack_conversations, read_conversations
-from eventmart.llm.neighbours import neighbour_graph, search_graph, usable_vectors
+from eventmart.llm.neighbours import BLOCK, _meetings, neighbour_graph, search_graph, usable_vectors
 
 
 def test_conversations_share_turns_and_read_back(spark):
@@ -38,3 +40,29 @@ def test_neighbours_reach_the_recall(spark):
     best = {(n, int(other)) for n in range(0, 900, 50) for other in np.argsort(-scores[n])[:5]}
     assert len(found) == 90 and len(best & {(r.query_id, r.vec_id) for r in found}) >= 81
     assert all(abs(scores[r.query_id, r.vec_id] - r.score) < 1e-12 for r in found)
+
+
+def test_neighbours_are_found_from_few_first_links(spark):
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=(1500, 12))
+    table = usable_vectors(spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "n long, v array<double>"), "n", "v").cache()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "12")  # first links arise within a batch
+    try:
+        links = {(r.a, r.b) for r in neighbour_graph(table, 10).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.argsort(-(unit @ unit.T - 9 * np.eye(1500)), axis=1)[:, :10]
+    assert sum((n, int(other)) in links for n in range(1500) for other in best[n]) > 0.95 * 15_000
+
+
+def test_all_vectors_around_a_popular_one_meet_in_bounded_groups(spark):
+    count = 3 * BLOCK
+    graph = spark.range(1, count + 1).selectExpr("id a", "0L b", "0.5D score", "true fresh")
+    groups = {}
+    for row in _meetings(graph).filter("around = 0").collect():
+        groups.setdefault((row.low, row.high), set()).add(row.id)
+    met = {pair for group in groups.values() for pair in combinations(sorted(group), 2)}
+    assert len(met) == count * (count - 1) // 2 and max(map(len, groups.values())) < 3 * BLOCK
