@@ -6,7 +6,8 @@ same one are introduced to each other, and each keeps the best it has met, until
 query walks the finished graph greedily: it looks at the neighbours of the best vectors found so far
 until none gets closer.
 
-Every round moves links with their vectors through joins and aggregations keyed by vector id. The links around a popular vector
+Every round moves links with their vectors through joins and aggregations keyed by vector id. They are
+dealt to groups of a bounded size, whose number grows with the links. The links around a popular vector
 are cut into blocks, and every two blocks meet.
 """
 
@@ -24,8 +25,9 @@ LINKS = "a long, b long, score double"
 # Links in a block around a popular vector; up to two blocks meet at once.
 BLOCK = 200
 LEAF = 200
-# Vectors in a tree of random cuts.
+# Vectors in a tree of random cuts, and ends of links in a group of a round.
 TREE = 2000
+GROUP = 50_000
 # Rounds end when a smaller share of the links is new.
 SETTLED = 0.01
 
@@ -157,11 +159,12 @@ def neighbour_graph(vectors: DataFrame, count: int = 24) -> DataFrame:
     for seed in (2, 3):
         first = first.union(_first_links(light, seed, count, max(1, size // TREE)))
     graph = materialize(_keep_best(first.withColumn("fresh", F.lit(True)), count), "neighbours")
+    groups = max(1, 2 * count * size // GROUP)
     while graph.filter("fresh").count() > SETTLED * count * size:
         least = graph.groupBy("a").agg(F.when(F.count("*") < count, -2.0).otherwise(F.min("score")).alias("least"))
         known = light.join(least, F.col("id") == F.col("a"), "left").select("id", "vector", F.coalesce("least", F.lit(-2.0)).alias("least"))
         met = _meetings(graph).join(known, "id").withColumn(
-            "part", F.pmod(F.xxhash64("around", "low", "high"), F.lit(64))
+            "part", F.pmod(F.xxhash64("around", "low", "high"), F.lit(groups))
         ).groupBy("part").applyInArrow(lambda table: _introduce(table, count), LINKS)
         graph = materialize(_keep_best(
             graph.withColumn("fresh", F.lit(False)).union(met.withColumn("fresh", F.lit(True))), count
