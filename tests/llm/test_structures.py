@@ -66,3 +66,16 @@ def test_all_vectors_around_a_popular_one_meet_in_bounded_groups(spark):
         groups.setdefault((row.low, row.high), set()).add(row.id)
     met = {pair for group in groups.values() for pair in combinations(sorted(group), 2)}
     assert len(met) == count * (count - 1) // 2 and max(map(len, groups.values())) < 3 * BLOCK
+
+
+def test_small_tables_give_all_candidates(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        for count in (2, 12):
+            rows = [(n, [1.0, float(n)]) for n in range(count)]
+            table = usable_vectors(spark.createDataFrame(rows, "n long, v array<double>"), "n", "v")
+            found = search_graph(neighbour_graph(table), table, table.filter("id = 0"), 5).collect()
+            assert sorted((r.rank, r.vec_id) for r in found) == [(n, n) for n in range(1, min(count, 6))]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
