@@ -96,8 +96,9 @@ def _first_links(vectors: DataFrame, seed: int, count: int, trees: int) -> DataF
         F.zip_with("vector", F.slice(F.array(*map(F.lit, cut[:64])), F.lit(1), size), lambda x, y: x * F.coalesce(y, F.lit(0.0))),
         F.lit(0.0), lambda total, x: total + x,
     ) / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    # In order, so that the batches of different trees hold different vectors even within one range.
-    return vectors.repartitionByRange(trees, along, "id").sortWithinPartitions(along, "id").mapInArrow(leaves, LINKS)
+    # In order, equal vectors by a hash, so that batches and leaves of different trees hold different vectors.
+    order = (along, F.xxhash64("id", F.lit(seed)))
+    return vectors.repartitionByRange(trees, *order).sortWithinPartitions(*order).mapInArrow(leaves, LINKS)
 
 
 def _keep_best(links: DataFrame, count: int) -> DataFrame:
@@ -200,8 +201,10 @@ def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, neare
     ).withColumn("followed", F.lit(False)), "found-vectors")
     while True:
         best = seen.groupBy("query_id").agg(
-            F.slice(F.sort_array(F.collect_list(F.struct("score", "id", "followed")), asc=False), 1, beam).alias("best")
-        ).select("query_id", F.explode("best").alias("found")).select("query_id", "found.*")
+            F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "id", "followed"))), 1, beam).alias("best")
+        ).select("query_id", F.explode("best").alias("found")).select(
+            "query_id", (-F.col("found.far")).alias("score"), "found.id", "found.followed"
+        )
         best = materialize(best, "best-vectors")
         ahead = best.filter(~F.col("followed"))
         if ahead.isEmpty():

@@ -79,3 +79,9 @@ def test_small_tables_give_all_candidates(spark):
             assert sorted((r.rank, r.vec_id) for r in found) == [(n, n) for n in range(1, min(count, 6))]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    table = usable_vectors(spark.range(300).selectExpr("id n", "array(0.3D, 0.7D, 0.2D) v"), "n", "v")
+    found = search_graph(neighbour_graph(table), table, table.filter("id = 250"), 5).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(n + 1, n) for n in range(5)]
