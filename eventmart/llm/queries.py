@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm.contamination import find_contamination
+from eventmart.llm.equal_texts import group_equal_texts
 from eventmart.llm.language import identify_language, learn_profiles
 from eventmart.llm.near_copies import group_near_copies
 from eventmart.llm.neighbours import neighbour_graph, search_graph, usable_vectors
@@ -17,6 +18,7 @@ from eventmart.llm.repeats import remove_repeats
 from eventmart.llm.scoring import score_documents
 from eventmart.llm.text import held_out
 from eventmart.llm.toxicity import fit_toxicity, toxicity_score
+from eventmart.llm.whitening import whiten, whole_vectors
 from eventmart.session import materialize, prepare
 
 # Scores from here on count as toxic.
@@ -101,3 +103,20 @@ def remove_document_repeats(spark: SparkSession, tables: str) -> DataFrame:
     return remove_repeats(_table(spark, tables, "documents"), length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def whiten_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector along the four leading components of all different vectors."""
+    vectors = whole_vectors(_table(spark, tables, "embeddings"), "vec_id", "embedding")
+    return whiten(vectors, 4).withColumnRenamed("id", "vec_id")
+
+
+def group_equal_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The document that stays for every document; the lower half of the ids is the known history."""
+    docs = _table(spark, tables, "documents")
+    ends = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    middle = sum(end or 0 for end in ends) // 2
+    return group_equal_texts(docs, F.col("doc_id") <= middle).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
