@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventmart.config import DIMENSION_TABLES, QUARANTINE_TABLE, WAREHOUSE_TABLES
 from eventmart.plans import analytics as A
+from eventmart.plans import cover as C
 from eventmart.plans import history as H
 from eventmart.plans import model as M
 from eventmart.plans import quality as Q
@@ -244,7 +245,7 @@ def active_policies_by_product_region(spark: SparkSession, tables: str) -> DataF
 
 
 def policy_status_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return A.policy_status_counts(M.latest_status(clean(spark, tables)))
+    return A.policy_status_counts(M.latest_status(clean(spark, tables)), "customer_id")
 
 
 def renewals_by_month_and_brand(spark: SparkSession, tables: str) -> DataFrame:
@@ -321,15 +322,15 @@ def reactivated_policies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def renewal_premium_change(spark: SparkSession, tables: str) -> DataFrame:
-    return H.renewal_premium_change(fact(spark, tables))
+    return H.renewal_premium_change(events(spark, tables))
 
 
 def active_spells(spark: SparkSession, tables: str) -> DataFrame:
-    return H.active_spells(fact(spark, tables))
+    return H.active_spells(events(spark, tables))
 
 
 def status_as_of_date(spark: SparkSession, tables: str, as_of: str = "2025-01-01T00:00:00Z") -> DataFrame:
-    return H.status_as_of(fact(spark, tables), as_of)
+    return H.status_as_of(events(spark, tables), as_of)
 
 
 def cancellation_propensity(spark: SparkSession, tables: str) -> DataFrame:
@@ -339,7 +340,24 @@ def cancellation_propensity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def month_end_active_policies(spark: SparkSession, tables: str) -> DataFrame:
-    return H.month_end_active_policies(fact(spark, tables))
+    return H.month_end_active_policies(events(spark, tables))
+
+
+def policy_attribute_history(spark: SparkSession, tables: str) -> DataFrame:
+    return C.policy_attribute_history(events(spark, tables))
+
+
+def claim_frequency_by_product(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    rows = events(spark, tables)
+    return C.claim_frequency_by_product(rows, H.active_spells(rows), year)
+
+
+def customer_lifetime_value(spark: SparkSession, tables: str) -> DataFrame:
+    return C.customer_lifetime_value(events(spark, tables))
+
+
+def claims_development_triangle(spark: SparkSession, tables: str) -> DataFrame:
+    return C.claims_development(staged(spark, tables))
 
 
 # --- deliveries -----------------------------------------------------------------------------

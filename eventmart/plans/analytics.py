@@ -77,10 +77,10 @@ def active_policies_by_product_region(status: DataFrame, dim_policy: DataFrame)
     )
 
 
-def policy_status_counts(status: DataFrame) -> DataFrame:
+def policy_status_counts(status: DataFrame, customer: str = "customer_sk") -> DataFrame:
     return status.groupBy("status").agg(
         F.count(F.lit(1)).alias("policies"),
-        F.count_distinct("customer_sk").alias("customers"),
+        F.count_distinct(customer).alias("customers"),
     )
 
 
