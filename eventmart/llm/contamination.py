@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.text import WordHashes, keyed_documents, map_slices, scramble
+from eventmart.llm.text import hash_words, keyed_documents, map_slices, scramble
 from eventmart.session import materialize
 
 BLOCK = 3
@@ -31,12 +31,11 @@ SENT_SEEDS = 2_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLAIN = bytes.maketrans(b"""!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~""", b" " * 32)
-_HASHES = WordHashes()
 
 
 def plain_word_hashes(text: str | None) -> np.ndarray:
     """Hashes of the words without regard to case and ASCII punctuation."""
-    return _HASHES.of((text or "").lower().encode().translate(_PLAIN).split())
+    return hash_words((text or "").lower().encode().translate(_PLAIN).split())
 
 
 def seeds(hashes: np.ndarray) -> np.ndarray:

@@ -3,8 +3,9 @@
 Text operators compare hundreds of millions of word windows. One row for each would cost far more
 than the 64-bit hash it holds, so tasks send arrays: one row per bucket of hash values, with the
 documents' keys, the number of values of each, and the values. A bucket sees all holders of its
-values and answers by document. Values that many documents of one task share are settled there, and
-only one holder asks on, so that a value found in a third of all documents stays small.
+values and answers in the same way, one row for each set of documents. Values that many documents of one
+task share are settled there, and only one holder asks on, so that a value found in a third of all documents
+stays small.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from eventmart.llm.text import slices
 GATHERED = 1_500_000
 
 ASKS = "bucket int, settled boolean, keys binary, ids binary, counts binary, values binary, places binary"
-ANSWERS = "row_key long, places binary"
+ANSWERS = "target int, keys binary, counts binary, places binary"
 
 _ARROW = pa.schema([
     ("bucket", pa.int32()), ("settled", pa.bool_()), ("keys", pa.binary()), ("ids", pa.binary()),
@@ -52,7 +53,9 @@ class Holdings:
         return by_document.take(np.argsort(by_document.values, kind="stable"))
 
     def by_owner(self) -> Holdings:
-        return self.take(np.argsort(self.owner, kind="stable"))
+        """In order of document and place."""
+        by_place = self.take(np.argsort(self.places, kind="stable"))
+        return by_place.take(np.argsort(by_place.owner, kind="stable"))
 
 
 def groups(held: Holdings) -> np.ndarray:
@@ -69,15 +72,27 @@ def bucket_bits(spark: SparkSession) -> int:
 Settle = Callable[[Holdings], tuple[np.ndarray, np.ndarray]]
 
 
+def _pack_places(places: np.ndarray, starts: np.ndarray) -> bytes:
+    """Ascending places of each document as steps, low bytes first, of which compression leaves little."""
+    steps = np.diff(places, prepend=0)
+    steps[starts] = places[starts]
+    return np.ascontiguousarray(steps.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpack_places(packed: bytes, counts: np.ndarray) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    reached, starts = np.cumsum(steps), np.cumsum(counts, dtype=np.int64) - counts
+    return reached - np.repeat(reached[starts] - steps[starts], counts)
+
+
 def _pack(bucket: int, settled: bool, found: Holdings, bits: int, exact: bool) -> list:
     found = found.by_owner()
     owners, starts = np.unique(found.owner, return_index=True)
     counts = np.diff(np.append(starts, len(found.owner))).astype(np.uint32)
     # Values of a bucket agree in their first bits; the next 32 are enough where errors do no harm.
     values = found.values if exact else ((found.values << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
-    short = len(found.places) and found.places.max() < 1 << 16
     return [bucket, settled, found.keys[owners].tobytes(), found.ids[owners].tobytes(), counts.tobytes(),
-            b"" if settled else values.tobytes(), found.places.astype(np.uint16 if short else np.uint32).tobytes()]
+            b"" if settled else values.tobytes(), _pack_places(found.places, starts)]
 
 
 def _numbers(packed: bytes, count: int, kinds: dict[int, type]) -> np.ndarray:
@@ -96,9 +111,7 @@ def _unpack(rows: list[dict]) -> Holdings:
             _numbers(row["values"], total, {0: np.uint64, 4: np.uint32, 8: np.uint64})
             for row, total in zip(rows, totals)
         ]),
-        np.concatenate([
-            _numbers(row["places"], total, {2: np.uint16, 4: np.uint32}) for row, total in zip(rows, totals)
-        ]),
+        np.concatenate([_unpack_places(row["places"], count) for row, count in zip(rows, counts)]),
     )
 
 
@@ -130,7 +143,7 @@ def ask(documents: DataFrame, values_of: Callable[[dict], tuple], settle: Settle
     ``values_of`` turns a row of ``documents``, which has ``row_key`` and ``doc_id``, into unsigned
     64-bit hash values and their places in ascending order. ``settle`` decides within a task and
     again within a bucket, where nobody is left to ask. Without ``exact``, about one value in
-    thousands may be taken for shared by mistake. A document can get several rows or none.
+    thousands may be taken for shared by mistake. Documents without a shared value have no row.
     """
     bits = bucket_bits(documents.sparkSession)
     last = np.iinfo(np.int64).max  # documents without an id come last
@@ -156,13 +169,35 @@ def ask(documents: DataFrame, values_of: Callable[[dict], tuple], settle: Settle
         asked = [row for row in rows if not row["settled"]]
         if asked:
             held = _unpack(asked).sorted_by_value()
-            found.append(held.take(settle(held)[0]).by_owner())
-        keys, places = [], []
-        for held in found:
-            owners, starts = np.unique(held.owner, return_index=True)
-            keys += held.keys[owners].tolist()
-            ends = [*starts[1:], len(held.places)]
-            places += [held.places[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)]
-        return pa.table({"row_key": pa.array(keys, pa.int64()), "places": pa.array(places, pa.binary())})
-
-    return documents.mapInArrow(send, ASKS).groupBy("bucket").applyInArrow(answer, ANSWERS)
+            found.append(held.take(settle(held)[0]))
+        keys = np.concatenate([held.keys[held.owner] for held in found])
+        places = np.concatenate([held.places for held in found])
+        target = keys & ((1 << bits) - 1)
+        out = {"target": [], "keys": [], "counts": [], "places": []}
+        order = np.lexsort((places, keys, target))
+        cuts = np.flatnonzero(np.diff(target[order], prepend=-1))
+        for mine in np.split(order, cuts[1:]) if len(order) else []:
+            documents, starts = np.unique(keys[mine], return_index=True)
+            out["target"].append(int(target[mine[0]]))
+            out["keys"].append(documents.tobytes())
+            out["counts"].append(np.diff(np.append(starts, len(mine))).astype(np.uint32).tobytes())
+            out["places"].append(_pack_places(places[mine], starts))
+        return pa.table({
+            "target": pa.array(out["target"], pa.int32()), **{c: pa.array(out[c], pa.binary()) for c in ("keys", "counts", "places")}
+        })
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        counts = [np.frombuffer(row["counts"], np.uint32) for row in rows]
+        keys = np.concatenate([np.repeat(np.frombuffer(row["keys"], np.int64), count) for row, count in zip(rows, counts)])
+        places = np.concatenate([_unpack_places(row["places"], count) for row, count in zip(rows, counts)])
+        order = np.lexsort((places, keys))
+        places = places[order].astype(np.uint32)
+        documents, starts = np.unique(keys[order], return_index=True)
+        ends = [*starts[1:], len(places)]
+        return pa.table({
+            "row_key": documents, "places": pa.array([places[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+        })
+
+    answers = documents.mapInArrow(send, ASKS).groupBy("bucket").applyInArrow(answer, ANSWERS)
+    return answers.groupBy("target").applyInArrow(gather, "row_key long, places binary")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.exchange import Holdings, ask, groups
-from eventmart.llm.text import WordHashes, keyed_documents, map_slices, window_hashes
+from eventmart.llm.text import hash_words, keyed_documents, map_slices, window_hashes
 from eventmart.operators.components import linked_nodes
 from eventmart.session import materialize
 
@@ -37,12 +37,10 @@ MARGIN = 0.28
 # What is known of a set that others are compared with.
 _LEADER = ("component", "set_id", "n", "rank", "short")
 
-_HASHES = WordHashes()
-
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted 63-bit hashes of the distinct shingles; a shorter text is one shingle, an empty one none."""
-    hashes = _HASHES.of((text or "").encode().lower().split())
+    hashes = hash_words((text or "").encode().lower().split())
     if not len(hashes):
         return np.empty(0, np.int64)
     return np.unique(window_hashes(hashes, min(size, len(hashes))) >> np.uint64(1)).astype(np.int64)
@@ -63,12 +61,12 @@ def _lists(sets: DataFrame, threshold: float) -> DataFrame:
         return values << np.uint64(1), np.arange(len(values))
 
     asked = ask(sets.select("doc_id", F.col("set_id").alias("row_key"), "sketch"), kept, _settle, exact=False)
-    places = asked.groupBy(F.col("row_key").alias("set_id")).agg(F.collect_list("places").alias("places"))
+    places = asked.withColumnRenamed("row_key", "set_id")
 
     def shared(part: pa.RecordBatch) -> dict:
         out = {"set_id": [], "held": [], "value": []}
         for id_, values, packed in zip(*(part.column(c).to_pylist() for c in ("set_id", "sketch", "places"))):
-            found = np.unique(np.frombuffer(b"".join(packed), np.uint32))
+            found = np.unique(np.frombuffer(packed, np.uint32))
             out["set_id"] += [id_] * len(found)
             out["held"] += [len(values)] * len(found)
             out["value"] += np.array(values, np.int64)[found].tolist()
@@ -118,10 +116,11 @@ def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
         return frame.select(F.col("set_id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
     def confirm(part: pa.RecordBatch) -> dict:
-        rows = zip(*(part.column(name).to_pylist() for name in ("a", "b", "shingles_a", "shingles_b")))
+        # Sets can be long, so that only one pair at a time is turned into arrays.
+        rows = zip(*(part.column(name) for name in ("a", "b", "shingles_a", "shingles_b")))
         linked = []
-        for a, b, left, right in rows:
-            left, right = np.frombuffer(left, np.int64), np.frombuffer(right, np.int64)
+        for a, b, *sets in rows:
+            a, b, (left, right) = a.as_py(), b.as_py(), (np.frombuffer(held.as_buffer(), np.int64) for held in sets)
             common = len(np.intersect1d(left, right, assume_unique=True))
             if 100 * common >= percent * (len(left) + len(right) - common):
                 linked.append((a, b))

@@ -12,12 +12,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventmart.llm.exchange import Holdings, ask, groups
-from eventmart.llm.text import WordHashes, keyed_documents, map_slices, window_hashes, words
-
-_HASHES = WordHashes()
+from eventmart.llm.text import hash_words, keyed_documents, map_slices, window_hashes, words
 
 
 def _places(packed: list[bytes] | None) -> np.ndarray:
@@ -72,12 +69,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def probes(row: dict) -> tuple[np.ndarray, np.ndarray]:
         found = words(row["text"])
-        values = window_hashes(_HASHES.of(found), block) if len(found) >= length else np.empty(0, np.uint64)
+        values = window_hashes(hash_words(found), block) if len(found) >= length else np.empty(0, np.uint64)
         return values, np.arange(len(values))
 
     def windows(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        values = window_hashes(_HASHES.of(words(row["text"])), length)
-        hits = _places(row["hits"])
+        values = window_hashes(hash_words(words(row["text"])), length)
+        hits = _places([row["hits"]])
         near = covered(np.maximum(hits - block, 0), block + 1, len(values) + length)[:len(values)]
         return values[near], np.flatnonzero(near)
 
@@ -85,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         out = {"kept": [], "n_words": [], "n_removed": []}
         for text, repeats in zip(part.column("text").to_pylist(), part.column("repeats").to_pylist()):
             found = words(text)
-            gone = covered(_places(repeats), length, len(found))
+            gone = covered(_places(repeats and [repeats]), length, len(found))
             out["kept"].append(b" ".join(w for w, g in zip(found, gone.tolist()) if not g) if repeats else b" ".join(found))
             out["n_words"].append(len(found))
             out["n_removed"].append(int(gone.sum()))
@@ -93,11 +90,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         return out | {name: part.column(name) for name in ("doc_id", "row_key", "text")}
 
     hits = ask(documents, probes, _settle_blocks(block), exact=False)
-    near = documents.join(hits.groupBy("row_key").agg(F.collect_list("places").alias("hits")), "row_key")
+    near = documents.join(hits.withColumnRenamed("places", "hits"), "row_key")
     repeats = ask(near, windows, _settle_first, exact=True)
-    marked = documents.join(
-        repeats.groupBy("row_key").agg(F.collect_list("places").alias("repeats")), "row_key", "left"
-    )
+    marked = documents.join(repeats.withColumnRenamed("places", "repeats"), "row_key", "left")
     return map_slices(
         marked, cut, "doc_id long, row_key long, text string, kept string, n_words long, n_removed long"
     )

@@ -135,7 +135,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             for row in part.to_pylist():
                 text = row["text"].encode()
                 anchor, after = anchors(text, length)
-                wanted = np.isin(anchor, _places(row["hits"]))
+                wanted = np.isin(anchor, _places([row["hits"]]))
                 first = np.flatnonzero(wanted & np.append(True, anchor[1:] != anchor[:-1]))
                 ends = np.append(np.flatnonzero(np.diff(anchor)) + 1, len(anchor))
                 for start, end in zip(first.tolist(), ends[np.searchsorted(ends, first, side="right")].tolist()):
@@ -187,7 +187,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             "lengths": pa.array([found[:, 1].tobytes() for found in packed], pa.binary()),
         })
 
-    hits = ask(documents, cores, _settle, exact=False).groupBy("row_key").agg(F.collect_list("places").alias("hits"))
+    hits = ask(documents, cores, _settle, exact=False).withColumnRenamed("places", "hits")
     near = documents.dropDuplicates(["row_key"]).join(hits, "row_key")
     return near.mapInArrow(send, _SEGMENTS).groupBy("bucket").applyInArrow(compare, _FOUND)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.recurrent import END, OTHER, RecurrentModel
-from eventmart.llm.text import WordHashes, keyed_documents, slices
+from eventmart.llm.text import hash_words, keyed_documents, slices
 from eventmart.session import materialize
 
 # The most frequent words travel to all tasks (16 bytes each); the others are joined.
@@ -20,13 +20,12 @@ GATHERED = 4_000_000
 TASK_DOCUMENTS = 600
 PASSES = 2
 
-_HASHES = WordHashes()
 _SCORED = """doc_id long, row_key long, n_tokens long, known long, counts double, words double, others long,
     model double, rare array<long>"""
 
 
 def _hashes(text: str | None) -> np.ndarray:
-    return _HASHES.of((text or "").encode().lower().split()).astype(np.int64)
+    return hash_words((text or "").encode().lower().split()).astype(np.int64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:

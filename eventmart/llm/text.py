@@ -36,6 +36,14 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
 
 
+# One for all operators, since Python workers serve one after the other.
+_HASHES = WordHashes()
+
+
+def hash_words(found: list[bytes]) -> np.ndarray:
+    return _HASHES.of(found)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit sums over all bits (a fixed one-to-one mapping)."""
     values = values ^ (values >> np.uint64(31))

@@ -35,6 +35,7 @@ IDENTITY_TERMS = (
 )
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+_NO_TERMS = frozenset()  # one for all words without a term
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class ToxicityModel:
 class _KnownTerms(dict):
     """Word -> those of its terms that are in a vocabulary, remembered within a bound."""
 
-    LIMIT = 500_000
+    LIMIT = 200_000
 
     def __init__(self, vocabulary):
         super().__init__()
@@ -58,7 +59,7 @@ class _KnownTerms(dict):
     def __missing__(self, word: str) -> frozenset[str]:
         if len(self) >= self.LIMIT:
             self.clear()
-        found = self[word] = self._single.intersection(_word_terms(word))
+        found = self[word] = self._single.intersection(_word_terms(word)) or _NO_TERMS
         return found
 
     def of(self, text: str | None) -> list[str]:
