@@ -15,6 +15,7 @@ from eventmart.config import DIMENSION_TABLES, QUARANTINE_TABLE, WAREHOUSE_TABLE
 from eventmart.plans import analytics as A
 from eventmart.plans import cover as C
 from eventmart.plans import history as H
+from eventmart.plans import loads as L
 from eventmart.plans import model as M
 from eventmart.plans import quality as Q
 from eventmart.plans import warehouse as W
@@ -403,6 +404,13 @@ def refresh_with_new_delivery(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def update_warehouse_incrementally(spark: SparkSession, tables: str) -> DataFrame:
+    """Fact rows that a new delivery adds to the warehouse of the staged history."""
+    warehouse = L.GrowingWarehouse(spark, scratch_path(spark, "growing"))
+    L.add_staged_events(warehouse, staged(spark, tables))
+    return L.add_delivery(warehouse, delivery_lines(spark, tables))
+
+
 # --- partner feed ---------------------------------------------------------------------------
 
 

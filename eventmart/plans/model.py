@@ -89,16 +89,20 @@ def dim_region(clean: DataFrame) -> DataFrame:
     return dense_key_over_distinct(regions, ["region"], "region_sk").select("region", "region_sk")
 
 
-def dim_policy(clean: DataFrame) -> DataFrame:
-    """One row per policy: each attribute's first non-null value in arrival order.
+def first_attributes(clean: DataFrame) -> DataFrame:
+    """Each attribute's first non-null value per policy, in arrival order.
 
     Sequenced events (with ``event_sk``) are ordered by that key, which is arrival order.
     """
     order = F.col("event_sk") if "event_sk" in clean.columns else arrival_key()
-    firsts = clean.groupBy("policy_id").agg(
+    return clean.groupBy("policy_id").agg(
         *[first_non_null(c, order) for c in ("customer_id", "product_type", "brand", "region")]
     )
-    keyed = with_dense_key(firsts, [F.col("policy_id").asc()], "policy_sk")
+
+
+def dim_policy(clean: DataFrame) -> DataFrame:
+    """One row per policy with its first known attributes."""
+    keyed = with_dense_key(first_attributes(clean), [F.col("policy_id").asc()], "policy_sk")
     return keyed.select("policy_id", "customer_id", "product_type", "brand", "region", "policy_sk")
 
 

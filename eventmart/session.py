@@ -9,12 +9,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC wall clock for dates, microsecond Parquet timestamps so that
-# written tables read back as instants in any engine, and JSON objects that repeat a key, of which
-# the last value counts.
+# written tables read back as instants in any engine, JSON objects that repeat a key, of which
+# the last value counts, and small batches for Python workers, whose rows may hold long texts.
 _JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8388608",
 }
 
 
