@@ -215,6 +215,14 @@ def load_and_publish_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
+def publish_lasting_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish all eight tables beyond this session, and describe them as another session finds them."""
+    _, written = _write_whole_model(spark, tables, "lasting")
+    names = WAREHOUSE_TABLES + (QUARANTINE_TABLE,)
+    W.publish_lasting(spark, {name: written[name] for name in names})
+    return W.describe_tables(prepare(spark.newSession()), names)
+
+
 # --- analyst queries ------------------------------------------------------------------------
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.config import ACTIVATING_EVENTS, LIFECYCLE_EVENTS
+from eventmart.operators.keys import with_dense_key
+from eventmart.session import materialize
 
 
 def _month(ts: str = "event_timestamp") -> F.Column:
@@ -117,18 +119,28 @@ def median_premium_by_product_month(fact: DataFrame) -> DataFrame:
 
 
 def premium_quartiles_by_product(fact: DataFrame) -> DataFrame:
-    """Exact quartiles (linear interpolation between order statistics) per product type."""
-    priced = _new_business(fact).filter(F.col("premium_amount").isNotNull())
-    quartiles = F.percentile(F.col("premium_amount"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    grouped = priced.groupBy("product_type").agg(
-        F.count(F.lit(1)).alias("priced_events"), quartiles.alias("q")
+    """Exact quartiles (linear interpolation between order statistics) per product type.
+
+    All premiums are ranked at once, by product and amount, over range partitions. The two ranks around
+    each quartile are then looked up, so that no task holds the premiums of a product.
+    """
+    priced = _new_business(fact).filter(F.col("premium_amount").isNotNull()).select(
+        "product_type", "premium_amount", "policy_id", "event_timestamp"
     )
-    return grouped.select(
-        "product_type",
-        "priced_events",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
+    order = [F.col(c).asc() for c in priced.columns]  # the last two spread equal premiums over partitions
+    ranked = materialize(with_dense_key(priced, order, "place").select("place", "product_type", "premium_amount"), "premium-ranks")
+    groups = ranked.groupBy("product_type").agg(F.count(F.lit(1)).alias("priced_events"), F.min("place").alias("first"))
+    at = (F.col("priced_events") - 1) * F.col("share")
+    wanted = groups.select("*", F.explode(F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("share")).select(
+        "product_type", "priced_events", "share", (at - F.floor(at)).alias("part"),
+        F.explode(F.array(F.col("first") + F.floor(at), F.col("first") + F.ceil(at))).alias("place"),
+    )
+    ends = wanted.join(ranked.select("place", "premium_amount"), "place").groupBy(
+        "product_type", "priced_events", "share", "part"
+    ).agg(F.min("premium_amount").alias("low"), F.max("premium_amount").alias("high"))
+    value = F.col("low") + F.col("part") * (F.col("high") - F.col("low"))
+    return ends.groupBy("product_type", "priced_events").agg(
+        *[F.max(F.when(F.col("share") == share, value)).alias(name) for share, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
     )
 
 

@@ -27,20 +27,6 @@ from eventmart.plans.warehouse import new_run_id, write_fact
 from eventmart.session import materialize, prepare
 from eventmart.sources.deliveries import extract_records, selected_lines
 
-SCHEMAS = {
-    "dim_customer": "customer_id string, customer_sk long",
-    "dim_product": "product_type string, brand string, product_sk long",
-    "dim_region": "region string, region_sk long",
-    "dim_policy": "policy_id string, customer_id string, product_type string, brand string, region string, policy_sk long",
-    "fact_policy_events": M.FACT_SCHEMA,
-    "mart_policy_status": "policy_sk long, policy_id string, customer_sk long, status string, last_event_at timestamp, "
-                          "last_event_type string",
-    "mart_renewals_daily": "event_date date, product_type string, renewal_count long, median_premium double",
-    QUARANTINE_TABLE: "policy_id string, customer_id string, event_type string, event_timestamp timestamp, "
-                      "event_timestamp_text string, product_type string, brand string, premium_amount double, "
-                      "coverage_amount double, age_of_insured double, region string, channel string, _source_file string, "
-                      "_source_line long, validation_issues array<string>, is_valid boolean",
-}
 _REPLACED = ("dim_policy", "mart_policy_status", "mart_renewals_daily")
 _LOADS = "load string, number int, source_file string, last_event_sk long"
 
@@ -69,7 +55,7 @@ class GrowingWarehouse:
         """A table as of the last finished load, or what the named ``loads`` wrote of it."""
         if loads is None:
             loads = self.names[-1:] if name in _REPLACED else self.names
-        schema = SCHEMAS[name]
+        schema = M.SCHEMAS[name]
         if not loads:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(f"{schema}, load string").parquet(f"{self.root}/{name}")

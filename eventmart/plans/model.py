@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.config import ACTIVATING_EVENTS, LIFECYCLE_EVENTS
+from eventmart.config import ACTIVATING_EVENTS, LIFECYCLE_EVENTS, QUARANTINE_TABLE
 from eventmart.operators.keys import dense_key_over_distinct, with_dense_key
 from eventmart.operators.pick import first_non_null, latest
 from eventmart.plans.quality import ARRIVAL_ORDER, arrival_key, arrival_sort
@@ -58,6 +58,22 @@ FACT_SCHEMA = (
     "_source_file string"
 )
 
+# Columns of every stored table, in order.
+SCHEMAS = {
+    "dim_customer": "customer_id string, customer_sk long",
+    "dim_product": "product_type string, brand string, product_sk long",
+    "dim_region": "region string, region_sk long",
+    "dim_policy": "policy_id string, customer_id string, product_type string, brand string, region string, policy_sk long",
+    "fact_policy_events": FACT_SCHEMA,
+    "mart_policy_status": "policy_sk long, policy_id string, customer_sk long, status string, last_event_at timestamp, "
+                          "last_event_type string",
+    "mart_renewals_daily": "event_date date, product_type string, renewal_count long, median_premium double",
+    QUARANTINE_TABLE: "policy_id string, customer_id string, event_type string, event_timestamp timestamp, "
+                      "event_timestamp_text string, product_type string, brand string, premium_amount double, "
+                      "coverage_amount double, age_of_insured double, region string, channel string, _source_file string, "
+                      "_source_line long, validation_issues array<string>, is_valid boolean",
+}
+
 
 @dataclass(frozen=True)
 class Dimensions:

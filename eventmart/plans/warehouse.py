@@ -18,6 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.config import QUARANTINE_TABLE, WAREHOUSE_TABLES
@@ -27,6 +28,9 @@ from eventmart.session import materialize, prepare
 from eventmart.sources.deliveries import extract_raw_events
 from eventmart.sources.staged import conform_staged
 
+# The catalogue's database for tables that outlive a session.
+CATALOGUE = "default"
+
 TableCallback = Callable[[str, str], None]
 
 
@@ -89,6 +93,42 @@ def publish(spark: SparkSession, tables: dict[str, str]) -> None:
         read_table(spark, name, path).createOrReplaceTempView(name)
 
 
+def publish_lasting(spark: SparkSession, tables: dict[str, str]) -> None:
+    """Enter written tables in the session's catalogue, replacing earlier entries; their files stay.
+
+    Other sessions find them by name: all of this application, and with a shared catalogue (a Hive
+    metastore) later applications too. The fact's files are partitioned, which would move a column to
+    the end, so its name is a view that puts it back.
+    """
+    for name, path in tables.items():
+        fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in spark.createDataFrame([], M.SCHEMAS[name]).schema)
+        partitioned = name == "fact_policy_events"
+        stored = f"{name}_files" if partitioned else name
+        spark.sql(f"DROP TABLE IF EXISTS {CATALOGUE}.{stored}")
+        spark.sql(
+            f"CREATE TABLE {CATALOGUE}.{stored} ({fields}) USING parquet "
+            + ("PARTITIONED BY (event_type) " if partitioned else "") + f"LOCATION '{path}'"
+        )
+        if partitioned:
+            spark.catalog.recoverPartitions(f"{CATALOGUE}.{stored}")
+            spark.sql(f"CREATE OR REPLACE VIEW {CATALOGUE}.{name} AS SELECT {', '.join(M.FACT_COLUMNS)} FROM {CATALOGUE}.{stored}")
+
+
+def describe_tables(spark: SparkSession, names: tuple[str, ...]) -> DataFrame:
+    """One row per column of the named catalogue tables: its place, type, and how many rows lack it."""
+    rows = []
+    for name in names:
+        table = spark.table(f"{CATALOGUE}.{name}")
+        counts = table.agg(F.count(F.lit(1)), *[F.count_if(F.col(c).isNull()) for c in table.columns]).first()
+        rows += [
+            (name, place + 1, field.name, field.dataType.simpleString(), counts[0], counts[place + 1])
+            for place, field in enumerate(table.schema)
+        ]
+    return spark.createDataFrame(
+        rows, "table_name string, position long, column_name string, data_type string, row_count long, null_count long"
+    )
+
+
 @dataclass(frozen=True)
 class WarehousePaths:
     root: str

@@ -4,6 +4,7 @@ import pytest
 
 from conftest import data_dir
 from eventmart import jobs
+from eventmart.config import QUARANTINE_TABLE
 from eventmart.plans import loads as L
 from eventmart.plans import model as M
 
@@ -23,7 +24,7 @@ def case(request, spark, tmp_path_factory):
     folder = data_dir(request.param)
     warehouse = L.GrowingWarehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     L.add_staged_events(warehouse, jobs.staged(spark, folder))
-    return folder, warehouse, {name: _rows(warehouse.table(name)) for name in L.SCHEMAS}
+    return folder, warehouse, {name: _rows(warehouse.table(name)) for name in M.SCHEMAS}
 
 
 def test_first_load_equals_the_model(case, spark):
@@ -43,15 +44,15 @@ def test_stopped_then_repeated_delivery(case, spark):
     with pytest.raises(_Stopped):
         L.add_delivery(warehouse, lines, stop)
     again = L.GrowingWarehouse(spark, warehouse.root)
-    assert {name: _rows(again.table(name)) for name in L.SCHEMAS} == first
+    assert {name: _rows(again.table(name)) for name in M.SCHEMAS} == first
 
     # Half of the files first, then all of them: the known half is skipped.
     part = lines.filter("hash(file_name) % 2 = 0")
     early = L.add_delivery(again, part).count()
     late = L.add_delivery(again, lines)
-    both = {name: _rows(again.table(name)) for name in L.SCHEMAS}
+    both = {name: _rows(again.table(name)) for name in M.SCHEMAS}
     assert L.add_delivery(again, lines).count() == 0
-    assert {name: _rows(again.table(name)) for name in L.SCHEMAS} == both
+    assert {name: _rows(again.table(name)) for name in M.SCHEMAS} == both
 
     for name in ("dim_customer", "dim_product", "dim_region", "fact_policy_events"):
         assert set(first[name]) <= set(both[name])
@@ -70,7 +71,7 @@ def test_delivery_equals_a_model_of_both_feeds(spark, tmp_path):
     events = jobs.validated(spark, folder).unionByName(jobs.delivered_validated(spark, folder))
     built = M.build_model(events)
     whole = {**built.dimensions.by_name(), "fact_policy_events": built.fact, "mart_policy_status": built.status,
-             "mart_renewals_daily": built.renewals, L.QUARANTINE_TABLE: built.quarantine}
+             "mart_renewals_daily": built.renewals, QUARANTINE_TABLE: built.quarantine}
     for name, expected in whole.items():
         columns = [c for c in expected.columns if c not in KEYS]
         assert _rows(warehouse.table(name), columns) == _rows(expected, columns), name
