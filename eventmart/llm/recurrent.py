@@ -107,16 +107,20 @@ class RecurrentModel:
                 steps.append(kept)
                 states.append(state)
             _, back = self._output(np.concatenate(states), wanted[:, start:start + len(steps)].T.ravel(), slope)
-            ahead = np.zeros_like(state)
+            ahead, entered = np.zeros_like(state), []
             for (token, before, own, reset, keep, new), error in zip(reversed(steps), reversed(np.split(back, len(steps)))):
                 error = error + ahead
                 into_new = error * (1 - keep) * (1 - new * new)
                 into_keep = error * (before - new) * keep * (1 - keep)
                 into_reset = into_new * own[:, 2 * size:] * reset * (1 - reset)
-                np.add.at(slope["input"], token, np.hstack([into_reset, into_keep, into_new]))
+                entered.append(np.hstack([into_reset, into_keep, into_new]))
                 inner = np.hstack([into_reset, into_keep, into_new * reset])
                 slope["state"] += before.T @ inner
                 ahead = (error * keep + inner @ self.weights["state"].T) * (token != END)[:, None]
+            # Add up the slopes of equal tokens, column by column.
+            entered, token = np.concatenate(entered), given[:, start:start + len(steps)].T[::-1].ravel()
+            for column, weights in enumerate(entered.T):
+                slope["input"][:, column] = np.bincount(token, weights, len(slope["input"]))
             self.turn += 1
             for name, value in self.weights.items():  # Adam
                 step = np.clip(slope[name] / streams, -1, 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from eventmart.llm.recurrent import END, OTHER, RecurrentModel
 from eventmart.llm.text import hash_words, keyed_documents, slices
 from eventmart.session import materialize
 
-# The most frequent words travel to all tasks (16 bytes each); the others are joined.
+# The most frequent words, so many at most, travel to all tasks (16 bytes each); the others are joined.
 SENT_WORDS = 500_000
 GATHERED = 4_000_000
 # Each task trains a copy of the model, for which it needs enough texts.
 TASK_DOCUMENTS = 600
-PASSES = 2
+# Texts are dealt to so many rounds. Copies are averaged after each.
+ROUNDS = 2
 
 _SCORED = """doc_id long, row_key long, n_tokens long, known long, counts double, words double, others long,
     model double, rare array<long>"""
@@ -58,10 +60,12 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: i
 
 
 def _train(model: RecurrentModel, training: DataFrame, texts: int, ids: Callable[[np.ndarray], np.ndarray]) -> None:
-    """Fit the model to all texts: in each pass every task trains a copy on its share, and the copies are averaged."""
+    """Fit the model to all texts: in each round every task trains a copy on its share, and the copies are averaged."""
     context = training.sparkSession.sparkContext
-    shares = training.select("text").coalesce(max(1, texts // TASK_DOCUMENTS))
-    for _ in range(PASSES if texts else 0):
+    rounds = ROUNDS if texts > ROUNDS * TASK_DOCUMENTS else 1
+    for turn in range(rounds if texts else 0):
+        mine = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == turn
+        shares = training.filter(mine).select("text").coalesce(max(1, texts // rounds // TASK_DOCUMENTS))
         start = context.broadcast((model, model.learnt()))
 
         def learn(batches):
@@ -81,10 +85,22 @@ def _train(model: RecurrentModel, training: DataFrame, texts: int, ids: Callable
             if total:
                 yield pa.RecordBatch.from_pydict({"tokens": [total], "learnt": [(model.learnt() * total).tobytes()]})
 
-        tokens, learnt = shares.mapInArrow(learn, "tokens long, learnt binary").rdd.map(
+        found = shares.mapInArrow(learn, "tokens long, learnt binary").rdd.map(
             lambda row: (row["tokens"], np.frombuffer(row["learnt"]))
         ).treeReduce(lambda one, other: (one[0] + other[0], one[1] + other[1]))
-        model.resume(learnt / tokens)
+        model.resume(found[1] / found[0])
+
+
+def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The words from the least count on that ``most`` words at most reach, by the size of the counts."""
+    size = F.floor(F.log2("count") * 16)
+    left, least = most, None
+    for row in counted.groupBy(size.alias("size")).agg(F.count("*").alias("n"), F.min("count").alias("least")).orderBy(F.desc("size")).collect():
+        left -= row["n"]
+        if left < 0:
+            break
+        least = row["least"]
+    return counted.filter(F.col("count") >= least) if least else counted.limit(0)
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -100,16 +116,17 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = training.count()
     totals = counted.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, different = totals["n"] + texts, totals["v"] + (texts > 0)
-    frequent = counted.orderBy(F.desc("count"), "word").limit(SENT_WORDS).toPandas()
+    model = RecurrentModel()
+    top = counted.orderBy(F.desc("count"), "word").limit(model.classes ** 2 - 2).toPandas()
+    frequent = pd.concat([top, _most_frequent(counted, SENT_WORDS).toPandas()]).drop_duplicates("word")
     order = np.argsort(frequent["word"].to_numpy(), kind="stable")
     keys, values = frequent["word"].to_numpy()[order], frequent["count"].to_numpy()[order]
 
-    model = RecurrentModel()
-    chosen = frequent["word"].to_numpy()[:model.classes ** 2 - 2]
+    chosen = top["word"].to_numpy()
     by_word = np.argsort(chosen, kind="stable")
     vocabulary, places = chosen[by_word], by_word + 2
     # What words outside the vocabulary share, one never seen included.
-    outside = tokens - texts - int(frequent["count"].head(len(chosen)).sum()) + different - (texts > 0) - len(chosen) + 1
+    outside = tokens - texts - int(top["count"].sum()) + different - (texts > 0) - len(chosen) + 1
 
     def ids(hashes: np.ndarray) -> np.ndarray:
         return np.append(_lookup(vocabulary, places, hashes, OTHER), END)

@@ -2,12 +2,14 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from eventmart.llm import scoring
 from eventmart.llm.contamination import find_contamination
 from eventmart.llm.language import identify_language, learn_profiles
 from eventmart.llm.near_copies import group_near_copies
@@ -157,6 +159,26 @@ def test_scores_of_held_out_texts(spark):
     assert total.score > 0.7 * total.base and total.n == 1
 
 
+@pytest.mark.parametrize("sent", [500_000, 3])
+def test_counts_and_base_scores(spark, monkeypatch, sent):
+    """Against a plain count, also if most words are too rare to be sent to the tasks."""
+    monkeypatch.setattr(scoring, "SENT_WORDS", sent)
+    made = random.Random(6)
+    texts = [" ".join(made.choices(["A", "b", "é", *(f"w{n}" for n in range(1500))], [900, 500, 90] + [1] * 1500, k=40)) for _ in range(60)]
+    rows = [(n, text) for n, text in enumerate(texts)] + [(60, None), (61, ""), (62, "unseen a"), (62, "unseen a"), (63, "b " * 20_000)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, count int")
+    counts = Counter(word for i, text in rows if i % 3 for word in [*(text or "").replace("A", "a").split(), None] if i < 61)
+    total = sum(counts.values())
+    got = sorted(score_documents(docs, docs.filter("doc_id % 3 <> 0 and doc_id < 61")).collect(), key=lambda r: r.doc_id)
+    for (doc_id, text), row in zip(rows, got, strict=True):
+        tokens = [*(text or "").replace("A", "a").split(), None]
+        assert (row.doc_id, row.n_tokens, row.train_tokens) == (doc_id, len(tokens), total)
+        assert row.n_known == sum(counts[t] > 0 for t in tokens)
+        base = sum(np.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens)
+        assert row.base_score == pytest.approx(base) and row.score < 0
+    assert score_documents(docs.limit(0), docs.limit(0)).count() == 0
+
+
 def test_word_order_is_learnt_from_all_texts(spark):
     made = random.Random(5)
     # A quarter of the made-up texts, by a hash of the id, have their words in random order.
