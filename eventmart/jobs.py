@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.config import DIMENSION_TABLES, QUARANTINE_TABLE, WAREHOUSE_TABLES
+from eventmart.plans import accounts as R
 from eventmart.plans import analytics as A
 from eventmart.plans import cover as C
 from eventmart.plans import history as H
@@ -223,6 +224,21 @@ def publish_lasting_tables(spark: SparkSession, tables: str) -> DataFrame:
     return W.describe_tables(prepare(spark.newSession()), names)
 
 
+def answer_from_stored_warehouse(spark: SparkSession, tables: str) -> DataFrame:
+    """Answer the standard questions from a written warehouse, opened by its location alone."""
+    paths, _ = _write_whole_model(spark, tables, "stored")
+    return A.standard_answers(W.open_warehouse(spark, paths.root))
+
+
+def fact_in_time_order(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the whole fact in event-time order, and list its rows as the files hold them."""
+    path = scratch_path(spark, "time-order")
+    W.write_in_time_order(fact(spark, tables), path)
+    return W.read_in_file_order(spark, path).select(
+        "time_position", "event_sk", "policy_id", "event_type", "event_timestamp"
+    )
+
+
 # --- analyst queries ------------------------------------------------------------------------
 
 
@@ -323,6 +339,11 @@ def linked_customer_groups(spark: SparkSession, tables: str) -> DataFrame:
     return A.linked_customer_groups(clean(spark, tables))
 
 
+def ids_spelled_differently(spark: SparkSession, tables: str) -> DataFrame:
+    rows = clean(spark, tables)
+    return A.ids_spelled_differently(rows, M.latest_status(rows))
+
+
 # --- history --------------------------------------------------------------------------------
 
 
@@ -369,6 +390,25 @@ def claims_development_triangle(spark: SparkSession, tables: str) -> DataFrame:
     return C.claims_development(staged(spark, tables))
 
 
+# --- accounts and audit ---------------------------------------------------------------------
+
+
+def earned_premium_by_month(spark: SparkSession, tables: str, term_days: int = 365) -> DataFrame:
+    return R.earned_premium_by_month(events(spark, tables), term_days)
+
+
+def restated_month_ends(spark: SparkSession, tables: str, delay_days: int = 7) -> DataFrame:
+    return R.restated_month_ends(clean(spark, tables), delay_days)
+
+
+def policy_retention_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
+    return R.policy_retention_by_cohort(clean(spark, tables))
+
+
+def peak_sum_insured_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    return R.peak_sum_insured_by_region(events(spark, tables))
+
+
 # --- deliveries -----------------------------------------------------------------------------
 
 

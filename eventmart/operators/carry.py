@@ -1,4 +1,4 @@
-"""The latest value so far: what an earlier row of the same key said last, nulls skipped.
+"""What a row knows of earlier rows of its key: the latest value that is not null, or a running total.
 
 A window over each key would send one large key whole to one task. Rows that are numbered in order of key
 and time are cut into blocks of a fixed size instead. Each block looks back within itself, and a key that
@@ -39,3 +39,24 @@ def with_latest_before(
     return inside.join(brought, (F.col("_block") == F.col("_into")) & (F.col(key) == F.col("_of")), "left").select(
         *rows.columns, *[F.coalesce(f"latest_{c}", f"_brought_{c}").alias(f"latest_{c}") for c in columns]
     )
+
+
+def with_running_total(
+    rows: DataFrame, key: str, seq: str, columns: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Add ``total_<c>`` for each of ``columns``: its sum over the rows of the same key up to this one.
+
+    ``seq`` orders the rows as for :func:`with_latest_before`. A null key is a key like any other.
+    """
+    cut = rows.withColumn("_block", F.floor((F.col(seq) - 1) / block_rows))
+    within = Window.partitionBy("_block", key).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    inside = cut.select("*", *[F.sum(c).over(within).alias(f"_inside_{c}") for c in columns])
+
+    before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    brought = cut.groupBy("_block", key).agg(*[F.sum(c).alias(c) for c in columns]).select(
+        F.col("_block").alias("_into"), F.col(key).alias("_of"), *[F.sum(c).over(before).alias(f"_brought_{c}") for c in columns],
+    )
+    return inside.join(brought, (F.col("_block") == F.col("_into")) & F.col(key).eqNullSafe(F.col("_of")), "left").select(
+        *rows.columns,
+        *[(F.col(f"_inside_{c}") + F.coalesce(f"_brought_{c}", F.lit(0))).alias(f"total_{c}") for c in columns],
+    )

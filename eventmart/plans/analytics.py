@@ -7,6 +7,8 @@ use Spark's exact ``percentile`` family, approximate ones ``percentile_approx``
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -270,3 +272,44 @@ def linked_customer_groups(clean: DataFrame) -> DataFrame:
     return groups.join(sizes, "component").select(
         "customer_id", F.col("component").alias("group_id"), "group_size"
     )
+
+
+def standard_answers(warehouse: dict[str, DataFrame]) -> DataFrame:
+    """The three standard questions answered from a warehouse's tables, one row per row of each answer."""
+    renewals = renewals_by_type(warehouse["fact_policy_events"])
+    medians = median_renewal_by_day(warehouse["mart_renewals_daily"])
+    unknown = F.lit(None).cast("double").alias("median_premium")
+    answers = (
+        active_customers(warehouse["mart_policy_status"]).select(
+            F.lit("active_customers").alias("question"), F.lit("all").alias("item"),
+            F.col("active_customer_count").alias("answer_count"), unknown,
+        ),
+        renewals.select(F.lit("renewals_2024_by_type"), "policy_type", "renewal_count", unknown),
+        medians.select(
+            F.lit("median_auto_renewal_by_day"), F.date_format("event_date", "yyyy-MM-dd"), "renewal_count", "median_premium"
+        ),
+    )
+    return answers[0].union(answers[1]).union(answers[2])
+
+
+def ids_spelled_differently(clean: DataFrame, status: DataFrame) -> DataFrame:
+    """Policy and customer ids that arrive in several spellings: other case, or blanks at the ends.
+
+    ``status`` has the current ``status`` by ``policy_id`` and ``customer_id``. A spelling is active if an
+    active policy has it as its id or as its customer.
+    """
+    kinds = {"policy": "policy_id", "customer": "customer_id"}
+
+    def both(rows: DataFrame) -> DataFrame:
+        named = [F.struct(F.lit(kind).alias("id_kind"), F.col(c).alias("spelling")) for kind, c in kinds.items()]
+        return rows.select(F.explode(F.array(*named)).alias("id")).select("id.*")
+
+    used = both(clean).groupBy("id_kind", "spelling").agg(F.count(F.lit(1)).alias("events"))
+    active = both(_active(status)).distinct().withColumn("active", F.lit(1))
+    conformed = F.translate(F.btrim("spelling", F.lit(" \t\r\n")), string.ascii_lowercase, string.ascii_uppercase)
+    grouped = used.join(active, ["id_kind", "spelling"], "left").groupBy("id_kind", conformed.alias("conformed_id")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("events").alias("events"),
+        F.min(F.struct((-F.col("events")).alias("rows"), "spelling")).getField("spelling").alias("main_spelling"),
+        F.count("active").alias("active_spellings"),
+    )
+    return grouped.filter(F.col("spellings") > 1)

@@ -17,7 +17,7 @@ import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,28 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(M.FACT_SCHEMA).parquet(path).select(*M.FACT_COLUMNS)
 
 
+def write_in_time_order(fact: DataFrame, path: str) -> None:
+    """The whole fact in event-time order: within each file, and from file to file in order of their names."""
+    keys = ["event_timestamp", "event_sk"]
+    ordered = fact.select(*M.FACT_COLUMNS).repartitionByRange(_partitions(fact.sparkSession), *keys)
+    ordered.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+
+
+def read_in_file_order(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows with ``time_position``: their place, from 1, when the files are read one after another."""
+    stored = spark.read.parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    # One row for each file.
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
+    )
+    return stored.join(F.broadcast(starts), "_file").withColumn(
+        "time_position", F.col("_start") + F.col("_row") + 1
+    ).drop("_file", "_row", "_start")
+
+
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read a written table of the warehouse back, with its columns in order."""
     return read_fact(spark, path) if name == "fact_policy_events" else spark.read.parquet(path)
