@@ -14,12 +14,15 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.text import map_slices
+from eventmart.operators.carry import with_running_total
+from eventmart.operators.keys import with_dense_key
 from eventmart.session import materialize
 
 OPEN, CLOSE = "<s>", "</s>"
@@ -49,85 +52,126 @@ def read_turns(formatted: str) -> list[tuple[str, str, int, int]]:
     ]
 
 
-_TURNS = """conv_id long, node binary, parent binary, path binary, depth int, role string, formatted string,
-    n_chars long, position long, loss_start long, loss_stop long, last boolean"""
+_CONVERSATIONS = """conv_id long, path binary, turns array<struct<
+    digest: binary, role: string, formatted: string, n_chars: long, position: long, loss_start: long, loss_stop: long>>"""
+_DIGEST_BYTES = 16
 
 
-def _conversation_turns(turns: DataFrame) -> DataFrame:
-    """One row for each turn, with the digest of all turns up to it."""
+def _format_conversations(turns: DataFrame) -> DataFrame:
+    """One row for each conversation: its formatted turns, and the digests of what was said up to each."""
     text = {name: F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")}
     conversations = turns.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("turn", text["role"], text["text"]))).alias("turns")
     )
 
     def work(part: pa.RecordBatch) -> dict:
-        rows = []
-        for conv_id, said in zip(part.column("conv_id").to_pylist(), part.column("turns").to_pylist()):
-            node, path, position = b"", b"", 0
-            for depth, turn in enumerate(said):
+        out = {"conv_id": part.column("conv_id"), "path": [], "turns": []}
+        for said in part.column("turns").to_pylist():
+            digest, position, rows = b"", 0, []
+            for turn in said:
                 formatted = format_turn(turn["role"], turn["text"])
-                parent, node = node, xxhash.xxh3_128_digest(node + formatted.encode())
-                path += node
+                digest = xxhash.xxh3_128_digest(digest + formatted.encode())
                 _, _, start, stop = read_turns(formatted)[0]
                 if turn["role"] != "assistant":
                     start = stop = 0
-                rows.append((conv_id, node, parent, path, depth, turn["role"], formatted, len(formatted), position,
-                             start, stop, depth == len(said) - 1))
+                rows.append({
+                    "digest": digest, "role": turn["role"], "formatted": formatted, "n_chars": len(formatted),
+                    "position": position, "loss_start": start, "loss_stop": stop,
+                })
                 position += len(formatted)
-        names = [field.split()[0] for field in _TURNS.split(",")]
-        return dict(zip(names, zip(*rows))) if rows else {name: [] for name in names}
+            out["path"].append(b"".join(row["digest"] for row in rows))
+            out["turns"].append(rows)
+        return out
+
+    return map_slices(conversations, work, _CONVERSATIONS)
+
+
+def _own_turns(ranked: DataFrame) -> DataFrame:
+    """``rank``, ``shared`` (first turns that an earlier conversation has, too) and ``own_chars`` of the others."""
+    previous = ranked.select((F.col("rank") + 1).alias("rank"), F.col("path").alias("previous"))
 
-    return map_slices(conversations, work, _TURNS)
+    def work(part: pa.RecordBatch) -> dict:
+        out = {"rank": part.column("rank"), "shared": [], "own_chars": []}
+        for path, before, sizes in zip(*(part.column(name) for name in ("path", "previous", "sizes"))):
+            one, other = (np.frombuffer(p.as_py() or b"", np.uint8) for p in (path, before))
+            common = min(len(one), len(other))
+            different = np.flatnonzero(one[:common] != other[:common])
+            shared = int(different[0] if len(different) else common) // _DIGEST_BYTES
+            out["shared"].append(shared)
+            out["own_chars"].append(sum(sizes.as_py()[shared:]))
+        return out
+
+    pairs = ranked.join(previous, "rank", "left").select("rank", "path", "previous", F.col("turns.n_chars").alias("sizes"))
+    return map_slices(pairs, work, "rank long, shared int, own_chars long")
 
 
 def pack_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tree nodes in their layout, and the last node of each conversation.
+    """The tree nodes in their layout, and the stretches of it that make up each conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by ``turn`` (those
     without a number first), then by role and text; repeated rows are repeated turns. A null role or
     text is empty, and rows without ``conv_id`` form one conversation. Lengths and offsets count characters.
 
-    The first frame has ``node``, ``parent``, ``depth``, ``role``, ``formatted``, ``n_chars``, ``start``
-    (offset in the depth-first layout), ``position`` (position id of the first character),
-    ``loss_start`` and ``loss_stop`` (the stretch of ``formatted`` that is trained on: an assistant's
-    text) and ``attends``, the (start, stop) stretches of the layout that the node sees, its own last.
-    The second has ``conv_id`` and ``node``.
+    The first frame has ``start`` (offset in the depth-first layout), ``depth``, ``role``, ``formatted``,
+    ``n_chars``, ``position`` (position id of the first character), ``loss_start`` and ``loss_stop`` (the
+    stretch of ``formatted`` that is trained on: an assistant's text), ``attends`` (the stretches of the
+    layout that the node sees, its own last), and ``stretch`` and ``place``: where the unbranched run of
+    turns that it belongs to starts, and its place there. The second has ``conv_id`` and ``attends``. A
+    stretch has ``start``, ``stop`` and ``turns``, their number.
     """
-    said = materialize(_conversation_turns(turns), "conversation-turns")
-    nodes = said.drop("conv_id", "last").dropDuplicates(["node"])
-    # Paths of digests sort depth-first, as a parent's path begins those of its children.
-    partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = materialize(
-        nodes.repartitionByRange(partitions, "path").withColumn("dealt", F.spark_partition_id()), "tree-nodes"
+    # In order of their paths, conversations that share first turns follow one another, so that each
+    # brings into the layout what the one before it lacks, and the layout is depth-first.
+    ranked = with_dense_key(_format_conversations(turns), ["path"], "rank")
+    own = materialize(_own_turns(ranked).withColumn("tree", F.lit(0)), "own-turns")
+    placed = with_running_total(own, "tree", "rank", ["own_chars"]).select(
+        "rank", "shared", "own_chars", (F.col("total_own_chars") - F.col("own_chars")).alias("stretch")
     )
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each partition, however many nodes there are.
-    offsets = dealt.groupBy("dealt").agg(F.sum("n_chars").alias("n")).select(
-        "dealt", F.coalesce(F.sum("n").over(before.orderBy("dealt")), F.lit(0)).alias("offset")
+    # The first own position is looked up here, as rows of single turns must not carry all turns along.
+    placed = materialize(ranked.drop("path").join(placed, "rank").withColumn(
+        "first", F.get("turns.position", F.col("shared"))
+    ), "placed-conversations")
+    nodes = placed.select("rank", "shared", "stretch", "first", F.posexplode("turns").alias("depth", "turn")).filter(
+        F.col("depth") >= F.col("shared")
+    ).select(
+        "rank", "stretch", (F.col("depth") - F.col("shared")).alias("place"), "depth", "turn.*",
+        (F.col("stretch") + F.col("turn.position") - F.col("first")).alias("start"),
     )
-    within = F.coalesce(F.sum("n_chars").over(before.partitionBy("dealt").orderBy("path")), F.lit(0))
-    placed = materialize(
-        dealt.withColumn("within", within).join(F.broadcast(offsets), "dealt")
-        .withColumn("start", F.col("offset") + F.col("within")).drop("dealt", "offset", "within"), "placed-nodes",
+    nodes = materialize(nodes, "tree-nodes")
+
+    # Turns that come from one earlier conversation lie side by side: one stretch, however many they are.
+    stop = (F.col("start") + F.col("n_chars")).alias("stop")
+    inherited = placed.select("rank", F.explode(F.slice("turns.digest", F.lit(1), F.col("shared"))).alias("digest"))
+    stretches = inherited.join(nodes.select("digest", "stretch", stop), "digest").groupBy("rank", "stretch").agg(
+        F.max("stop").alias("stop"), F.count("*").alias("turns")
     )
-    spans = placed.select(F.col("node").alias("seen"), F.struct("start", (F.col("start") + F.col("n_chars")).alias("stop")).alias("span"))
-    digest = F.expr("explode(transform(sequence(0, depth), i -> substring(path, i * 16 + 1, 16)))")
-    attends = placed.select("node", digest.alias("seen")).join(spans, "seen").groupBy("node").agg(
-        F.sort_array(F.collect_list("span")).alias("attends")
+    stretches = materialize(stretches.groupBy("rank").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("stretch").alias("start"), "stop", "turns"))).alias("before")
+    ), "shared-stretches")
+
+    def seen(rows: DataFrame, stop: Column, count: Column) -> DataFrame:
+        last = F.array(F.struct(F.col("stretch").alias("start"), stop.alias("stop"), count.cast("long").alias("turns")))
+        whole = F.when(F.col("before").isNull(), last).when(count > 0, F.concat("before", last)).otherwise(F.col("before"))
+        return rows.join(stretches, "rank", "left").withColumn("attends", whole)
+
+    return (
+        seen(nodes, stop, F.col("place") + 1).drop("rank", "digest", "before"),
+        seen(placed, F.col("stretch") + F.col("own_chars"), F.size("turns") - F.col("shared")).select("conv_id", "attends"),
     )
-    return placed.drop("path").join(attends, "node"), said.filter("last").select("conv_id", "node")
 
 
 def read_conversations(nodes: DataFrame, conversations: DataFrame) -> DataFrame:
     """Turns and trained texts of every conversation, read from the packed layout alone.
 
     ``conv_id``, ``turns`` (role and text), ``trained`` (the texts under the loss mask) and
-    ``formatted_chars``. Each conversation is put together from the stretches its last node attends to.
+    ``formatted_chars``. Each conversation is put together from its stretches.
     """
-    spans = conversations.join(nodes.select("node", "attends"), "node").select(
-        "conv_id", F.explode("attends.start").alias("start")
+    stretches = conversations.select("conv_id", F.explode("attends").alias("seen"))
+    places = stretches.select(
+        "conv_id", F.col("seen.start").alias("stretch"), F.explode(F.sequence(F.lit(0), F.col("seen.turns").cast("int") - 1)).alias("place")
     )
-    parts = spans.join(nodes.select("start", "formatted", "loss_start", "loss_stop"), "start").groupBy("conv_id").agg(
+    parts = places.join(
+        nodes.select("stretch", "place", "start", "formatted", "loss_start", "loss_stop"), ["stretch", "place"]
+    ).groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "formatted", "loss_start", "loss_stop"))).alias("parts")
     )
 

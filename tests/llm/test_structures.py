@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventmart.llm.chat import pack_conversations, read_conversations
+from eventmart.llm.chat import format_turn, pack_conversations, read_conversations
 from eventmart.llm.neighbours import BLOCK, _meetings, neighbour_graph, search_graph, usable_vectors
 
 
@@ -26,6 +26,51 @@ def test_conversations_share_turns_and_read_back(spark):
     assert all(position == 0 for _, _, depth, position in layout if depth == 0)
 
 
+def test_layout_equals_a_tree_of_all_turns(spark):
+    # Made-up turns of few words, so that conversations branch everywhere and some are equal.
+    random = np.random.default_rng(3)
+    said = {n: [("user assistant".split()[i % 2], "ab</s>"[w:w + 3]) for i, w in enumerate(random.integers(0, 3, random.integers(1, 8)))]
+            for n in range(150)}
+    rows = [(n, i, role, text) for n, turns in said.items() for i, (role, text) in enumerate(turns)]
+    nodes, conversations = pack_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    nodes = sorted(nodes.collect(), key=lambda r: r.start)
+    layout = "".join(r.formatted for r in nodes)
+    assert [r.start for r in nodes] == np.cumsum([0] + [r.n_chars for r in nodes[:-1]]).tolist()
+    assert len(nodes) == len({tuple(turns[:n + 1]) for turns in said.values() for n in range(len(turns))})
+
+    def seen(stretches):
+        return "".join(layout[s.start:s.stop] for s in stretches)
+
+    whole = {r.conv_id: seen(r.attends) for r in conversations.collect()}
+    assert whole == {n: "".join(format_turn(*turn) for turn in turns) for n, turns in said.items()}
+    prefixes = {"".join(format_turn(*turn) for turn in turns[:n + 1]) for turns in said.values() for n in range(len(turns))}
+    assert {seen(r.attends) for r in nodes} == prefixes
+    assert all(len(seen(r.attends)) == r.position + r.n_chars for r in nodes)
+    open_nodes = []  # depth-first: a node's parent is the latest node that is one level up
+    for row in nodes:
+        del open_nodes[row.depth:]
+        assert len(open_nodes) == row.depth and seen(row.attends) == "".join(open_nodes) + row.formatted
+        open_nodes.append(row.formatted)
+
+
+def test_very_long_conversations(spark):
+    # Made up: two conversations of 100,000 turns that part near the end.
+    turns = spark.range(200_000).select(
+        (F.col("id") % 2).alias("conv_id"), F.floor(F.col("id") / 2).alias("turn"), F.lit("assistant").alias("role"),
+        F.when(F.col("id") < 199_000, "same").otherwise(F.concat(F.lit("other "), F.col("id") % 2)).alias("text"),
+    )
+    nodes, conversations = pack_conversations(turns)
+    assert nodes.count() == 100_500
+    assert nodes.agg(F.max(F.size("attends"))).first()[0] == 2
+    read = read_conversations(nodes, conversations).select("conv_id", F.size("turns"), F.element_at("trained", -1)).collect()
+    assert sorted(map(tuple, read)) == [(0, 100_000, "other 0"), (1, 100_000, "other 1")]
+
+
+def test_no_conversations(spark):
+    nodes, conversations = pack_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))
+    assert nodes.isEmpty() and read_conversations(nodes, conversations).isEmpty()
+
+
 def test_neighbours_reach_the_recall(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(900, 12))
