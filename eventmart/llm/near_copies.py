@@ -11,7 +11,11 @@ Comparing all members of a list with each other would be quadratic. Instead all
 of their list. A pair's similarity is first estimated from the union of its sketches and then computed
 on the whole sets. Links join groups, and lists that lie in one group are done; the others go on with
 other leaders as long as many sets find a group. Then those outside the largest group of their list
-meet all sets of other groups in it. Only the groups matter, so no link is lost.
+meet all sets of other groups in it.
+
+Sketches are samples, so their bounds can rule out a link: one whose similarity is just the threshold with
+a chance of up to 1.5 in 10,000, more similar ones far less often. A group is split only if all links
+between its parts are lost.
 """
 
 from __future__ import annotations
@@ -30,8 +34,8 @@ from eventmart.session import materialize
 SKETCH = 160
 # How many standard deviations below its expected value the overlap of two sketches may fall.
 CERTAIN = 4.5
-# Pairs are first judged by so many values; estimates this far under the threshold are final, which
-# is over four standard deviations.
+# Pairs are first judged by so many values; estimates this far under the threshold are final. By the
+# binomial distribution that happens to 1.5 of 10,000 pairs that are just similar enough.
 ESTIMATE = 32
 MARGIN = 0.28
 # What is known of a set that others are compared with.
