@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventmart.config import DIMENSION_TABLES, QUARANTINE_TABLE, WAREHOUSE_TABLES
 from eventmart.plans import accounts as R
 from eventmart.plans import analytics as A
+from eventmart.plans import corrections as K
 from eventmart.plans import cover as C
 from eventmart.plans import history as H
 from eventmart.plans import loads as L
@@ -459,6 +460,20 @@ def update_warehouse_incrementally(spark: SparkSession, tables: str) -> DataFram
     return L.add_delivery(warehouse, delivery_lines(spark, tables))
 
 
+def withdraw_delivery(spark: SparkSession, tables: str, file: str | None = None) -> DataFrame:
+    """Policies whose status changes when a file (default: the last by name) leaves the warehouse of the staged history."""
+    warehouse = L.GrowingWarehouse(spark, scratch_path(spark, "withdrawal"))
+    L.add_staged_events(warehouse, staged(spark, tables))
+    return K.withdraw_file(warehouse, file)
+
+
+def replay_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected events after a repair of their types, those that pass now loaded into the warehouse."""
+    warehouse = L.GrowingWarehouse(spark, scratch_path(spark, "replay"))
+    L.add_staged_events(warehouse, staged(spark, tables))
+    return K.replay_quarantine(warehouse)
+
+
 # --- partner feed ---------------------------------------------------------------------------
 
 

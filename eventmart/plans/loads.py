@@ -7,6 +7,9 @@ stopped half-way is invisible, and running it again starts afresh beside it. Not
 The fact, the quarantine and the dimensions of customers, products and regions only gain rows. The policy
 dimension and both marts, whose rows can change, are written anew with each load; the fact is read for that
 only where the delivery brought renewals of the same day and product. One load may run at a time.
+
+A correction (:mod:`eventmart.plans.corrections`) is listed like a load. It writes all tables but the fact
+anew; of the fact, events of a withdrawn file are left out when it is read.
 """
 
 from __future__ import annotations
@@ -28,7 +31,18 @@ from eventmart.session import materialize, prepare
 from eventmart.sources.deliveries import extract_records, selected_lines
 
 _REPLACED = ("dim_policy", "mart_policy_status", "mart_renewals_daily")
-_LOADS = "load string, number int, source_file string, last_event_sk long"
+_LOADS = "load string, number int, source_file string, last_event_sk long, correction string"
+WITHDRAWAL = "withdrawal"
+# Where an event stands in order of arrival: kept beside its row, as keys of repaired events come late.
+_PLACES = {"fact_policy_events": "arrived_in int, _source_line long", QUARANTINE_TABLE: "arrived_in int"}
+
+PLACE = ("arrived_in", "_source_line")
+# Dimensions of plain values: the columns of a value, and its key.
+MEMBERS = {
+    "dim_customer": (["customer_id"], "customer_sk"),
+    "dim_product": (["product_type", "brand"], "product_sk"),
+    "dim_region": (["region"], "region_sk"),
+}
 
 StepCallback = Callable[[str], None]
 
@@ -47,48 +61,76 @@ class GrowingWarehouse:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             self.loads = self.spark.createDataFrame([], _LOADS)
-        found = self.loads.groupBy("load", "number").agg(F.max("last_event_sk").alias("last")).orderBy("number").collect()
-        self.names = [row.load for row in found]  # one a delivery
+        found = self.loads.groupBy("load", "number").agg(
+            F.max("last_event_sk").alias("last"), F.max("correction").alias("correction"), F.max("source_file").alias("file")
+        ).orderBy("number").collect()
+        self.names = [row.load for row in found]  # one a delivery or correction
         self.last_event_sk = found[-1]["last"] if found else 0
-
-    def table(self, name: str, loads: Sequence[str] | None = None) -> DataFrame:
-        """A table as of the last finished load, or what the named ``loads`` wrote of it."""
+        self._corrections = [at for at, row in enumerate(found) if row.correction]
+        self._withdrawn = [(at, found[at].file) for at in self._corrections if found[at].correction == WITHDRAWAL]
+
+    def files(self) -> DataFrame:
+        """``source_file`` of every delivered file that was not withdrawn since."""
+        known = self.loads.filter("source_file is not null").groupBy("source_file").agg(F.max_by(
+            F.coalesce("correction", F.lit("")), "number"
+        ).alias("last"))
+        return known.filter(F.col("last") != WITHDRAWAL).select("source_file")
+
+    def holding(self, name: str) -> list[str]:
+        """The loads that hold the present rows of a table."""
+        if name in _REPLACED:
+            return self.names[-1:]
+        return self.names if name == "fact_policy_events" or not self._corrections else self.names[self._corrections[-1]:]
+
+    def last_key(self, name: str, key: str) -> int:
+        """The largest key a dimension ever handed out, also to members that have left it."""
+        past = self.names
+        if name in _REPLACED:  # only corrections take members out
+            past = [past[at - 1] for at in self._corrections if at] + past[-1:]
+        return self.table(name, past).agg(F.max(key)).first()[0] or 0
+
+    def table(self, name: str, loads: Sequence[str] | None = None, places: bool = False) -> DataFrame:
+        """A table as of the last finished load, or what the named ``loads`` wrote of it.
+
+        With ``places``, events also have the columns that tell their order of arrival.
+        """
         if loads is None:
-            loads = self.names[-1:] if name in _REPLACED else self.names
-        schema = M.SCHEMAS[name]
+            loads = self.holding(name)
+        schema = f"{M.SCHEMAS[name]}, {_PLACES[name]}" if places else M.SCHEMAS[name]
         if not loads:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(f"{schema}, load string").parquet(f"{self.root}/{name}")
         columns = [field.name for field in self.spark.createDataFrame([], schema).schema]
-        return rows.filter(F.col("load").isin(*loads)).select(*columns)
+        rows = rows.filter(F.col("load").isin(*loads))
+        for at, file in self._withdrawn if name == "fact_policy_events" else ():
+            rows = rows.filter(~((F.col("_source_file") == file) & F.col("load").isin(*self.names[:at])))
+        return rows.select(*columns)
 
 
 def _same(left: Sequence[str], right: Sequence[str]) -> F.Column:
     return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right)))
 
 
-def _without(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str = "left_anti") -> DataFrame:
+def without(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str = "left_anti") -> DataFrame:
     """The rows whose ``columns`` are not (or, with ``left_semi``, are) in ``others``, null equal to null."""
     names = [f"_other_{c}" for c in columns]
     return rows.join(others.select(*columns).toDF(*names), _same(columns, names), how)
 
 
-def _new_members(known: DataFrame, events: DataFrame, columns: list[str], key: str) -> DataFrame:
-    """Values that the dimension lacks, with keys after its largest one, in the dimension's order."""
-    last = known.agg(F.max(key)).first()[0] or 0
-    found = _without(events.select(*columns).distinct(), known, columns)
+def new_members(known: DataFrame, events: DataFrame, columns: list[str], key: str, last: int) -> DataFrame:
+    """Values that the dimension lacks, with keys after ``last``, in the dimension's order."""
+    found = without(events.select(*columns).distinct(), known, columns)
     return dense_key_over_distinct(found, columns, key).withColumn(key, F.col(key) + last).select(*columns, key)
 
 
-def _grown_policies(known: DataFrame, events: DataFrame) -> DataFrame:
+def _grown_policies(known: DataFrame, events: DataFrame, last: int) -> DataFrame:
     """The policy dimension with new policies, and with attributes that were unknown before."""
     names = ("customer_id", "product_type", "brand", "region")
-    last = known.agg(F.max("policy_sk")).first()[0] or 0
     firsts = materialize(M.first_attributes(events), "policy-attributes")
     filled = known.join(firsts.select("policy_id", *[F.col(c).alias(f"new_{c}") for c in names]), "policy_id", "left").select(
         "policy_id", *[F.coalesce(c, f"new_{c}").alias(c) for c in names], "policy_sk"
     )
-    added = with_dense_key(_without(firsts, known, ["policy_id"]), [F.col("policy_id").asc()], "policy_sk")
+    added = with_dense_key(without(firsts, known, ["policy_id"]), [F.col("policy_id").asc()], "policy_sk")
     return filled.unionByName(added.withColumn("policy_sk", F.col("policy_sk") + last).select(*filled.columns))
 
 
@@ -100,16 +142,26 @@ def _grown_status(known: DataFrame, fact: DataFrame) -> DataFrame:
     return picked.select("policy_sk", "latest.*")
 
 
-def _grown_renewals(known: DataFrame, fact: DataFrame, added: DataFrame) -> DataFrame:
+def grown_renewals(known: DataFrame, fact: DataFrame, added: DataFrame) -> DataFrame:
     """The daily renewals; medians of days and products with new renewals are taken over all of theirs."""
     keys = ["event_date", "product_type"]
     touched = materialize(added.filter(F.col("event_type") == "renewal").select(*keys).distinct(), "touched-days")
     renewals = fact.filter(F.col("event_type") == "renewal")
-    return _without(known, touched, keys).unionByName(
-        M.mart_renewals_daily(_without(renewals, touched, keys, "left_semi"))
+    return without(known, touched, keys).unionByName(
+        M.mart_renewals_daily(without(renewals, touched, keys, "left_semi"))
     )
 
 
+def finish(warehouse: GrowingWarehouse, load: str, files: DataFrame, events: DataFrame, correction: str | None = None) -> None:
+    """List a load with its ``source_file`` names, once all of its tables are written."""
+    last = events.agg(F.coalesce(F.max("event_sk"), F.lit(warehouse.last_event_sk))).first()[0]
+    files.select(
+        F.lit(len(warehouse.names) + 1).alias("number"), "source_file", F.lit(last).cast("long").alias("last_event_sk"),
+        F.lit(correction).cast("string").alias("correction"),
+    ).coalesce(1).write.parquet(f"{warehouse.root}/loads/load={load}")
+    warehouse.refresh()
+
+
 def add_events(
     warehouse: GrowingWarehouse, validated: DataFrame, files: DataFrame, on_written: StepCallback | None = None
 ) -> DataFrame:
@@ -126,37 +178,30 @@ def add_events(
         done(name)
 
     validated = materialize(validated, "validated-events")
-    write(QUARANTINE_TABLE, quarantined_events(validated))
-    events = M.sequence_events(clean_rows(validated))
+    now = [*before, load]
+    write(QUARANTINE_TABLE, quarantined_events(validated).withColumn("arrived_in", F.lit(len(now))))
+    events = M.sequence_events(clean_rows(validated)).withColumn("arrived_in", F.lit(len(now)))
     events = materialize(events.withColumn("event_sk", F.col("event_sk") + warehouse.last_event_sk), "numbered-events")
 
-    for name, columns, key in (
-        ("dim_customer", ["customer_id"], "customer_sk"), ("dim_product", ["product_type", "brand"], "product_sk"),
-        ("dim_region", ["region"], "region_sk"),
-    ):
+    for name, (columns, key) in MEMBERS.items():
         members = events.filter(F.col("region").isNotNull()) if name == "dim_region" else events
-        write(name, _new_members(warehouse.table(name), members, columns, key))
-    write("dim_policy", _grown_policies(warehouse.table("dim_policy"), events))
+        write(name, new_members(warehouse.table(name), members, columns, key, warehouse.last_key(name, key)))
+    write("dim_policy", _grown_policies(warehouse.table("dim_policy"), events, warehouse.last_key("dim_policy", "policy_sk")))
 
-    now = [*before, load]
     dimensions = M.Dimensions(
-        *(warehouse.table(f"dim_{name}", now) for name in ("customer", "product", "region")), warehouse.table("dim_policy", [load])
+        *(warehouse.table(name, [*warehouse.holding(name), load]) for name in MEMBERS), warehouse.table("dim_policy", [load])
     )
-    write_fact(M.fact_policy_events(events, dimensions), f"{root}/fact_policy_events/load={load}")
+    write_fact(M.fact_policy_events(events, dimensions, PLACE), f"{root}/fact_policy_events/load={load}")
     done("fact_policy_events")
     added = warehouse.table("fact_policy_events", [load])
     write("mart_policy_status", _grown_status(warehouse.table("mart_policy_status"), added))
-    write("mart_renewals_daily", _grown_renewals(
+    write("mart_renewals_daily", grown_renewals(
         warehouse.table("mart_renewals_daily"), warehouse.table("fact_policy_events", now), added
     ))
 
-    last = events.agg(F.coalesce(F.max("event_sk"), F.lit(warehouse.last_event_sk))).first()[0]
     # A row without a file, so that a load without any is listed too.
     names = files.select("source_file").union(spark.createDataFrame([(None,)], "source_file string")).distinct()
-    names.select(F.lit(len(now)).alias("number"), "source_file", F.lit(last).cast("long").alias("last_event_sk")).coalesce(
-        1
-    ).write.parquet(f"{root}/loads/load={load}")
-    warehouse.refresh()
+    finish(warehouse, load, names, events)
     return warehouse.table("fact_policy_events", [load])
 
 
@@ -172,7 +217,7 @@ def add_delivery(warehouse: GrowingWarehouse, lines: DataFrame, on_written: Step
     """
     chosen = selected_lines(lines)
     files = chosen.select(F.col("file_name").alias("source_file")).distinct()
-    files = materialize(_without(files, warehouse.loads.filter("source_file is not null"), ["source_file"]), "new-files")
+    files = materialize(without(files, warehouse.files(), ["source_file"]), "new-files")
     if files.isEmpty():
         return warehouse.table("fact_policy_events", [])
     new = chosen.join(files, F.col("file_name") == F.col("source_file"), "left_semi")

@@ -15,6 +15,7 @@ Shuffles, per output:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -105,12 +106,13 @@ def dim_region(clean: DataFrame) -> DataFrame:
     return dense_key_over_distinct(regions, ["region"], "region_sk").select("region", "region_sk")
 
 
-def first_attributes(clean: DataFrame) -> DataFrame:
-    """Each attribute's first non-null value per policy, in arrival order.
+def first_attributes(clean: DataFrame, order: F.Column | None = None) -> DataFrame:
+    """Each attribute's first non-null value per policy, in arrival order unless another ``order`` is given.
 
     Sequenced events (with ``event_sk``) are ordered by that key, which is arrival order.
     """
-    order = F.col("event_sk") if "event_sk" in clean.columns else arrival_key()
+    if order is None:
+        order = F.col("event_sk") if "event_sk" in clean.columns else arrival_key()
     return clean.groupBy("policy_id").agg(
         *[first_non_null(c, order) for c in ("customer_id", "product_type", "brand", "region")]
     )
@@ -156,8 +158,8 @@ def sequence_events(clean: DataFrame) -> DataFrame:
     return with_dense_key(rows, arrival_sort(), "event_sk")
 
 
-def fact_policy_events(clean: DataFrame, dims: Dimensions) -> DataFrame:
-    """Every clean event with its arrival key, four dimension keys and UTC date."""
+def fact_policy_events(clean: DataFrame, dims: Dimensions, more: Sequence[str] = ()) -> DataFrame:
+    """Every clean event with its arrival key, four dimension keys and UTC date, and ``more`` of its columns."""
     events = sequence_events(clean)
 
     product = _maybe_broadcast(dims.product).alias("p")
@@ -175,7 +177,7 @@ def fact_policy_events(clean: DataFrame, dims: Dimensions) -> DataFrame:
         .select("e.*", "p.product_sk")
         .join(region, "region", "left")
     )
-    return joined.withColumn("event_date", F.to_date("event_timestamp")).select(*FACT_COLUMNS)
+    return joined.withColumn("event_date", F.to_date("event_timestamp")).select(*FACT_COLUMNS, *more)
 
 
 def _status_of(event_type: F.Column) -> F.Column:
@@ -208,10 +210,10 @@ def keyed_status(clean: DataFrame) -> DataFrame:
     )
 
 
-def mart_policy_status(fact: DataFrame) -> DataFrame:
-    """Latest lifecycle event per policy (ties to the later arrival) and the status it leaves."""
+def mart_policy_status(fact: DataFrame, arrival: Sequence[str] = ("event_sk",)) -> DataFrame:
+    """Latest lifecycle event per policy (ties to the later ``arrival``) and the status it leaves."""
     lifecycle = fact.filter(F.col("event_type").isin(*LIFECYCLE_EVENTS))
-    order = F.struct("event_timestamp", "event_sk")
+    order = F.struct("event_timestamp", *arrival)
     picked = lifecycle.groupBy("policy_sk").agg(
         latest(["policy_id", "customer_sk", "event_timestamp", "event_type"], order)
     )
