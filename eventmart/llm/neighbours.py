@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.text import map_slices
@@ -25,6 +25,8 @@ LINKS = "a long, b long, score double"
 # Links in a block around a popular vector; up to two blocks meet at once.
 BLOCK = 200
 LEAF = 200
+# Links to one vector that a search follows backwards.
+BACKWARD = 100
 # Vectors in a tree of random cuts, and ends of links in a group of a round.
 TREE = 2000
 GROUP = 50_000
@@ -178,9 +180,13 @@ def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, neare
 
     ``queries`` are rows of ``vectors``, whose own links are the start. Each step follows the links, in
     both directions, of the ``beam`` best vectors that were not followed yet, until no query finds a
-    better one. Scores are cosines in double precision; equal ones are ranked by id.
+    better one. Of the links that lead to a popular vector, the closest ``BACKWARD`` are followed back, so
+    that a step's rows grow with the queries alone. Each query keeps one row: its best vectors, and the ids
+    it has seen. Scores are cosines in double precision; equal ones are ranked by id.
     """
-    both = materialize(graph.select("a", "b").union(graph.select("b", "a")).distinct(), "graph-links")
+    closest = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("score"), "a"))
+    backward = graph.withColumn("place", closest).filter(F.col("place") <= BACKWARD)
+    both = materialize(graph.select("a", "b").union(backward.select("b", "a")).distinct(), "graph-links")
     asked = queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
 
     def cosine(part: pa.RecordBatch) -> dict:
@@ -190,37 +196,30 @@ def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, neare
         norms = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
         return {"query_id": part.column("query_id"), "id": part.column("id"), "score": (left * right).sum(axis=1) / norms}
 
-    def score(pairs: DataFrame) -> DataFrame:
-        return map_slices(
-            pairs.join(vectors, "id").join(asked, "query_id").select("query_id", "id", "query", "vector"),
+    state = asked.select(
+        "query_id", F.array().cast("array<struct<far:double,id:bigint,followed:boolean>>").alias("best"),
+        F.array("query_id").alias("seen"),
+    )
+    ahead = asked.select("query_id", F.col("query_id").alias("id"))
+    while not ahead.isEmpty():
+        linked = ahead.join(both, F.col("id") == F.col("a")).groupBy("query_id").agg(F.collect_set("b").alias("linked"))
+        new = linked.join(state, "query_id").select("query_id", F.explode(F.array_except("linked", "seen")).alias("id"))
+        scored = map_slices(
+            new.join(vectors, "id").join(asked, "query_id").select("query_id", "id", "query", "vector"),
             cosine, "query_id long, id long, score double",
         )
-
-    seen = materialize(score(
-        asked.select("query_id").join(both, F.col("query_id") == F.col("a")).select("query_id", F.col("b").alias("id"))
-    ).withColumn("followed", F.lit(False)), "found-vectors")
-    while True:
-        best = seen.groupBy("query_id").agg(
-            F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "id", "followed"))), 1, beam).alias("best")
-        ).select("query_id", F.explode("best").alias("found")).select(
-            "query_id", (-F.col("found.far")).alias("score"), "found.id", "found.followed"
-        )
-        best = materialize(best, "best-vectors")
-        ahead = best.filter(~F.col("followed"))
-        if ahead.isEmpty():
-            break
-        new = ahead.join(both, F.col("id") == F.col("a")).select("query_id", F.col("b").alias("id")).distinct().filter(
-            F.col("id") != F.col("query_id")
-        ).join(seen.select("query_id", "id"), ["query_id", "id"], "left_anti")
-        followed = ahead.select("query_id", "id", F.lit(True).alias("now"))
-        seen = materialize(
-            seen.join(followed, ["query_id", "id"], "left")
-            .select("query_id", "id", "score", (F.col("followed") | F.coalesce("now", F.lit(False))).alias("followed"))
-            .union(score(new).withColumn("followed", F.lit(False))), "found-vectors",
+        found = scored.groupBy("query_id").agg(F.collect_list(
+            F.struct((-F.col("score")).alias("far"), "id", F.lit(False).alias("followed"))
+        ).alias("found"))
+        followed = F.transform("best", lambda x: F.struct(x.far.alias("far"), x.id.alias("id"), F.lit(True).alias("followed")))
+        more = F.coalesce("found", F.array().cast("array<struct<far:double,id:bigint,followed:boolean>>"))
+        state = materialize(state.join(found, "query_id", "left").select(
+            "query_id", F.slice(F.sort_array(F.concat(followed, more)), 1, beam).alias("best"),
+            F.concat("seen", F.transform(more, lambda x: x.id)).alias("seen"),
+        ), "best-vectors")
+        ahead = state.select("query_id", F.explode(F.filter("best", lambda x: ~x.followed)).alias("next")).select(
+            "query_id", F.col("next.id").alias("id")
         )
-    ranked = best.groupBy("query_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))), 1, nearest).alias("best")
-    )
-    return ranked.select("query_id", F.posexplode("best").alias("at", "found")).select(
+    return state.select("query_id", F.posexplode(F.slice("best", 1, nearest)).alias("at", "found")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("found.id").alias("vec_id"), (-F.col("found.far")).alias("score")
     )
