@@ -108,10 +108,9 @@ def test_corrections_between_deliveries(spark, tmp_path):
     folder = data_dir("odd")
     staged, lines = jobs.staged(spark, folder), jobs.delivery_lines(spark, folder)
     warehouse = _filled(spark, staged, tmp_path)
-    L.add_delivery(warehouse, lines)
+    file = L.add_delivery(warehouse, lines).agg(F.max("_source_file")).first()[0]
     K.replay_quarantine(warehouse)
     both = {name: _rows(warehouse.table(name), [c for c in warehouse.table(name).columns if c not in KEYS]) for name in M.SCHEMAS}
-    file = lines.agg(F.max("file_name")).first()[0]
     K.withdraw_file(warehouse, file)
     assert warehouse.table("fact_policy_events").filter(F.col("_source_file") == file).isEmpty()
     # The file may come again; its miswritten types are repaired again.
