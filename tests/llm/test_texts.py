@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from eventmart.llm import scoring
 from eventmart.llm.contamination import find_contamination
 from eventmart.llm.language import identify_language, learn_profiles
-from eventmart.llm.near_copies import group_near_copies
+from eventmart.llm.near_copies import _remaining, group_near_copies
 from eventmart.llm.passages import remove_repeated_passages
 from eventmart.llm.pieces import PieceCodec, encode_documents
 from eventmart.llm.repeats import maximal_repeats, remove_repeats
@@ -104,6 +104,17 @@ def test_near_copies(docs):
     assert groups == {1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 8}
 
 
+def test_sets_meet_once_and_only_if_their_sketches_are_alike(spark):
+    sketches = {n: [*range(100), *range(1000 * n, 1000 * n + 60)] for n in range(1, 31)}
+    sketches[31] = [*sketches[30][:155], *range(99_000, 99_005)]
+    listed = spark.createDataFrame(list(sketches.items()), "set_id long, sketch array<long>")
+    active = spark.createDataFrame(
+        [(value, n, n, 1, 400, value + 1) for n in sketches for value in range(4)],
+        "value long, set_id long, component long, size long, n long, rank long",
+    )
+    assert [tuple(sorted(row)) for row in _remaining(active, listed, 85).collect()] == [(30, 31)]
+
+
 def test_contamination_tolerates_changed_words(spark):
     item = _words(6, 30).split()
     leaked = [*item]
