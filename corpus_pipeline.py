@@ -41,13 +41,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents without passages of 50 words that occurred earlier; the others keep their text as it is."""
-    cut = remove_repeated_passages(docs).select(
-        "row_key", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")).alias("text")
-    )
-    rest = docs.select(_key(), "doc_id", "lang", "source", F.col("text").isNull().alias("no_text")).dropDuplicates(["row_key"])
-    return cut.join(rest, "row_key").withColumn("text", F.when(~F.col("no_text"), F.col("text"))).withColumn(
-        "n_chars", F.length("text").cast("long")
-    ).select(*DOCUMENT)
+    marked = docs.withColumn("no_text", F.col("text").isNull())
+    cut = remove_repeated_passages(marked, also=("lang", "source", "no_text"))
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).when(~F.col("no_text"), F.col("text"))
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

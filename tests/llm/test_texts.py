@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from corpus_pipeline import cut_repeated_passages
 from eventmart.llm import scoring
 from eventmart.llm.contamination import find_contamination
 from eventmart.llm.language import identify_language, learn_profiles
@@ -18,6 +19,7 @@ from eventmart.llm.pieces import PieceCodec, encode_documents
 from eventmart.llm.repeats import maximal_repeats, remove_repeats
 from eventmart.llm.scoring import score_documents
 from eventmart.llm.toxicity import fit_toxicity, toxicity_score
+from eventmart.session import checkpoint_root
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, row_key string, bucket int"
@@ -104,6 +106,12 @@ def test_near_copies(docs):
     assert groups == {1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 8}
 
 
+def test_near_copies_leave_no_sketches(docs):
+    group_near_copies(docs)
+    left = docs.sparkSession.read.schema("row_key long").parquet(f"{checkpoint_root(docs.sparkSession)}/eventmart/sketches-*")
+    assert left.count() == 0
+
+
 def test_sets_meet_once_and_only_if_their_sketches_are_alike(spark):
     sketches = {n: [*range(100), *range(1000 * n, 1000 * n + 60)] for n in range(1, 31)}
     sketches[31] = [*sketches[30][:155], *range(99_000, 99_005)]
@@ -115,6 +123,16 @@ def test_sets_meet_once_and_only_if_their_sketches_are_alike(spark):
     assert [tuple(sorted(row)) for row in _remaining(active, listed, 85).collect()] == [(30, 31)]
 
 
+def test_cut_documents_keep_their_own_columns(spark):
+    text = _words(11, 60)
+    docs = spark.createDataFrame(
+        [(1, text, "en", "a", 0), (2, text, "en", "b", 0), (2, text, "de", "c", 0), (3, None, None, "d", 0), (4, "a  b", "fr", None, 0)],
+        "doc_id long, text string, lang string, source string, n_chars long",
+    )
+    cut = {(r.doc_id, r.text, r.lang, r.source, r.n_chars) for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert cut == {(1, text, "en", "a", len(text)), (2, "", "en", "b", 0), (2, "", "de", "c", 0), (3, None, None, "d", None), (4, "a  b", "fr", None, 4)}
+
+
 def test_contamination_tolerates_changed_words(spark):
     item = _words(6, 30).split()
     leaked = [*item]
