@@ -12,3 +12,11 @@ def test_valid_events_have_their_timestamps_read_once(spark):
     plans = [frame._jdf.queryExecution().optimizedPlan().toString() for frame in (checked, clean_rows(checked))]
     assert plans[0].count(r"(\d{4}-\d{2}-\d{2})") == plans[1].count(r"(\d{4}-\d{2}-\d{2})") > 0
     assert clean_rows(checked).count() == 1 and checked.count() == 2
+
+
+def test_each_text_is_matched_once(spark, tmp_path):
+    path = str(tmp_path / "staged")
+    spark.createDataFrame([], ", ".join(f"{c} string" for c in SOURCE_FIELDS)).write.parquet(path)
+    plan = validate_staged(conform_staged(spark.read.parquet(path)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"(\d{4}-\d{2}-\d{2})") == 1  # timestamps
+    assert plan.count("brand\\4") == 1  # policy types
