@@ -22,10 +22,6 @@ from eventmart.session import materialize
 _PID, _MID, _COUNT, _OFFSET = "_dk_pid", "_dk_mid", "_dk_n", "_dk_offset"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def with_dense_key(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -36,10 +32,11 @@ def with_dense_key(
 
     ``order`` holds sort expressions (``F.col(c).asc_nulls_last()`` and the like). For a dense
     key over distinct values, pass a frame that is already distinct on the ordered columns.
+    Without ``num_partitions``, adaptive execution merges neighbouring ranges of few rows.
     """
-    n = num_partitions or _partitions(df)
+    ranges = [num_partitions, *order] if num_partitions else order
     tagged = materialize(
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*ranges)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id()),

@@ -2,13 +2,15 @@
 
 Shuffles, per output:
 
+* all dimensions together: one aggregation of the events to the combinations of attributes that
+  occur, from which each dimension is built.
 * ``dim_customer`` / ``dim_product`` / ``dim_region``: one distinct aggregation, one range
   partitioning for the dense key.
 * ``dim_policy``: one aggregation by policy (``min_by`` combines map-side, so the fleet policy
   costs one partial row per task), one range partitioning for the key.
-* ``fact_policy_events``: one range partitioning for the arrival key, sort-merge joins to the
-  policy and customer dimensions (AQE splits skewed keys), broadcast lookups of product and
-  region once their size is checked.
+* ``fact_policy_events``: one range partitioning for the arrival key, one join to the keys of each
+  pair of policy and customer (AQE splits skewed keys), broadcast lookups of product and region
+  once their size is checked.
 * ``mart_policy_status``: one aggregation by policy (``max_by``, combined map-side).
 * ``mart_renewals_daily``: one aggregation by day and product (exact ``median``).
 """
@@ -82,6 +84,7 @@ class Dimensions:
     product: DataFrame
     region: DataFrame
     policy: DataFrame
+    sets: DataFrame | None = None  # the events' attribute sets, where they are stored
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
@@ -124,12 +127,24 @@ def dim_policy(clean: DataFrame) -> DataFrame:
     return keyed.select("policy_id", "customer_id", "product_type", "brand", "region", "policy_sk")
 
 
+def attribute_sets(events: DataFrame) -> DataFrame:
+    """Each combination of policy, customer, product, brand and region, with the ``event_sk`` of its first event.
+
+    The dimensions of these rows are those of all ``events``, of which most repeat what earlier ones said.
+    """
+    return events.groupBy("policy_id", "customer_id", "product_type", "brand", "region").agg(
+        F.min("event_sk").alias("event_sk")
+    )
+
+
 def build_dimensions(clean: DataFrame) -> Dimensions:
+    found = materialize(attribute_sets(sequence_events(clean)), "attribute-sets")
     return Dimensions(
-        customer=dim_customer(clean),
-        product=dim_product(clean),
-        region=dim_region(clean),
-        policy=dim_policy(clean),
+        customer=dim_customer(found),
+        product=dim_product(found),
+        region=dim_region(found),
+        policy=dim_policy(found),
+        sets=found,
     )
 
 
@@ -145,17 +160,25 @@ _SEQUENCED = (
 )
 
 
-def sequence_events(clean: DataFrame) -> DataFrame:
+def sequence_events(clean: DataFrame, stored: bool = False) -> DataFrame:
     """Clean events with ``event_sk`` numbering them 1..N in arrival order.
 
     The clean rows are written once before they are numbered, so typing and decoding run once
     however many dimensions and facts are built from them, and the range partitioner samples
-    the written copy.
+    the written copy. Rows that are ``stored`` already are sampled where they are.
     """
     if "event_sk" in clean.columns:
         return clean
-    rows = materialize(clean.select(*_SEQUENCED), "clean-events")
-    return with_dense_key(rows, arrival_sort(), "event_sk")
+    rows = clean.select(*_SEQUENCED)
+    return with_dense_key(rows if stored else materialize(rows, "clean-events"), arrival_sort(), "event_sk")
+
+
+def _policy_customer_keys(events: DataFrame, dims: Dimensions) -> DataFrame:
+    """Both keys of each pair of policy and customer on ``events``, so that whole events are shuffled once for the two."""
+    pairs = (dims.sets or events).select("policy_id", "customer_id").distinct()
+    return pairs.join(dims.policy.select("policy_id", "policy_sk"), "policy_id", "left").join(
+        dims.customer, "customer_id", "left"
+    )
 
 
 def fact_policy_events(clean: DataFrame, dims: Dimensions, more: Sequence[str] = ()) -> DataFrame:
@@ -165,8 +188,7 @@ def fact_policy_events(clean: DataFrame, dims: Dimensions, more: Sequence[str] =
     product = _maybe_broadcast(dims.product).alias("p")
     region = _maybe_broadcast(dims.region)
     joined = (
-        events.join(dims.policy.select("policy_id", "policy_sk"), "policy_id", "left")
-        .join(dims.customer, "customer_id", "left")
+        events.join(_policy_customer_keys(events, dims).hint("shuffle_hash"), ["policy_id", "customer_id"], "left")
         .alias("e")
         .join(
             product,
@@ -252,11 +274,14 @@ class Model:
 
 
 def build_model(validated: DataFrame) -> Model:
-    """Clean and quarantined events, four dimensions, the fact and both marts."""
+    """Clean and quarantined events, four dimensions, the fact and both marts.
+
+    ``validated`` is read several times, so it should be a written copy.
+    """
     from eventmart.plans.quality import clean_rows, quarantined_events
 
     clean = clean_rows(validated)
-    events = sequence_events(clean)
+    events = sequence_events(clean, stored=True)
     dims = build_dimensions(events)
     fact = fact_policy_events(events, dims)
     return Model(

@@ -34,10 +34,6 @@ CATALOGUE = "default"
 TableCallback = Callable[[str, str], None]
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def write_fact(fact: DataFrame, path: str) -> None:
     """Fact partitioned by event_type, rows ordered by event_date then product_type within it.
 
@@ -46,7 +42,7 @@ def write_fact(fact: DataFrame, path: str) -> None:
     runs into few folders; Parquet min/max statistics then skip row groups on date and product.
     """
     keys = ["event_type", "event_date", "product_type", "event_sk"]
-    laid_out = fact.repartitionByRange(_partitions(fact.sparkSession), *keys).sortWithinPartitions(*keys)
+    laid_out = fact.repartitionByRange(*keys).sortWithinPartitions(*keys)
     laid_out.write.mode("overwrite").partitionBy("event_type").parquet(path)
 
 
@@ -58,7 +54,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def write_in_time_order(fact: DataFrame, path: str) -> None:
     """The whole fact in event-time order: within each file, and from file to file in order of their names."""
     keys = ["event_timestamp", "event_sk"]
-    ordered = fact.select(*M.FACT_COLUMNS).repartitionByRange(_partitions(fact.sparkSession), *keys)
+    ordered = fact.select(*M.FACT_COLUMNS).repartitionByRange(*keys)
     ordered.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
@@ -95,7 +91,7 @@ def open_warehouse(spark: SparkSession, output_root: str) -> dict[str, DataFrame
 
 def write_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
     """Write ``df`` globally ordered by ``keys`` so that Parquet statistics skip on them."""
-    df.repartitionByRange(_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys).write.mode(
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(
         "overwrite"
     ).parquet(path)
 
