@@ -106,14 +106,24 @@ def active_spells(fact: DataFrame) -> DataFrame:
     )
 
 
-def reactivation_counts(fact: DataFrame) -> DataFrame:
-    """``policy_id`` and ``reactivations``: how often an activating event directly follows a cancellation."""
+def reactivations(fact: DataFrame) -> DataFrame:
+    """``policy_id`` and ``event_timestamp`` of every activating event that directly follows a cancellation."""
     lifecycle = fact.filter(F.col("event_type").isin(*LIFECYCLE_EVENTS)).select(
         "event_sk", "policy_id", "event_type", "event_timestamp"
     )
     linked = _with_previous(_in_policy_order(lifecycle), ["event_type"])
     again = linked.filter(F.col("event_type").isin(*ACTIVATING_EVENTS) & (F.col("prev_event_type") == "cancellation"))
-    return again.groupBy("policy_id").agg(F.count(F.lit(1)).alias("reactivations"))
+    return again.select("policy_id", "event_timestamp")
+
+
+def count_by_policy(reactivated: DataFrame) -> DataFrame:
+    """``policy_id`` and its number of ``reactivations``."""
+    return reactivated.groupBy("policy_id").agg(F.count(F.lit(1)).alias("reactivations"))
+
+
+def reactivation_counts(fact: DataFrame) -> DataFrame:
+    """``policy_id`` and ``reactivations``: how often an activating event directly follows a cancellation."""
+    return count_by_policy(reactivations(fact))
 
 
 def reactivated_policies(fact: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ policy's history up to the cutoff only. The fitted logistic regression then scor
 policies active at the end of the data, with features computed the same way.
 
 Features are per-policy aggregates (combined map-side, so a fleet policy costs one partial
-row per task) and the model is Spark ML's distributed logistic regression.
+row per task) and the model is Spark ML's distributed logistic regression. What several steps
+read is written once: the history, its reactivations and the training examples.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.plans.history import reactivation_counts, status_as_of
+from eventmart.plans.history import count_by_policy, reactivations, status_as_of
+from eventmart.session import materialize
 
 FEATURES = (
     "tenure_days",
@@ -33,9 +35,16 @@ FEATURES = (
 )
 
 
-def _features(fact: DataFrame, as_of: Column) -> DataFrame:
-    """Per-policy history features from events strictly before ``as_of``."""
+# Columns of the fact that the features and labels are made of.
+_HISTORY = (
+    "event_sk", "policy_id", "event_type", "event_timestamp", "premium_amount", "coverage_amount", "age_of_insured",
+)
+
+
+def _features(fact: DataFrame, reactivated: DataFrame, as_of: Column) -> DataFrame:
+    """Per-policy history features from events, and of them the ``reactivated`` ones, strictly before ``as_of``."""
     past = fact.filter(F.col("event_timestamp") < as_of)
+    again = count_by_policy(reactivated.filter(F.col("event_timestamp") < as_of))
     order = F.struct("event_timestamp", "event_sk")
     priced = F.when(F.col("premium_amount").isNotNull(), order)
 
@@ -52,7 +61,7 @@ def _features(fact: DataFrame, as_of: Column) -> DataFrame:
         F.max_by("coverage_amount", order).alias("coverage_amount"),
         F.max_by("age_of_insured", order).alias("age_of_insured"),
     )
-    return agg.join(reactivation_counts(past), "policy_id", "left").select(
+    return agg.join(again, "policy_id", "left").select(
         "policy_id",
         days("first_at").alias("tenure_days"),
         days("last_at").alias("days_since_last_event"),
@@ -76,12 +85,14 @@ _OUTPUT = "policy_id string, scored_at timestamp, cancellation_probability doubl
 def cancellation_propensity(fact: DataFrame, horizon_days: int = 91) -> DataFrame:
     """Active policies at the end of the data with their modelled cancellation probability."""
     spark = fact.sparkSession
+    fact = materialize(fact.select(*_HISTORY), "policy-history")
     end_us = fact.agg(F.unix_micros(F.max("event_timestamp"))).first()[0]
     if end_us is None:
         return spark.createDataFrame([], _OUTPUT)
     horizon_us = horizon_days * 86_400 * 1_000_000
     now = F.timestamp_micros(F.lit(end_us))
     cutoff = F.timestamp_micros(F.lit(end_us - horizon_us))
+    reactivated = materialize(reactivations(fact), "reactivations")
 
     # Label: a cancellation in [cutoff, cutoff + horizon).
     cancelled = (
@@ -94,11 +105,12 @@ def cancellation_propensity(fact: DataFrame, horizon_days: int = 91) -> DataFram
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
-    training = (
+    training = materialize(
         _active_at(fact, cutoff)
-        .join(_features(fact, cutoff), "policy_id")
+        .join(_features(fact, reactivated, cutoff), "policy_id")
         .join(cancelled, "policy_id", "left")
-        .na.fill(0.0, ["label"])
+        .na.fill(0.0, ["label"]),
+        "training-examples",
     )
     after_end = F.timestamp_micros(F.lit(end_us + 1))
     labels = training.agg(F.count_distinct("label").alias("kinds"), F.avg("label").alias("rate")).first()
@@ -115,7 +127,7 @@ def cancellation_propensity(fact: DataFrame, horizon_days: int = 91) -> DataFram
     )
     fitted = pipeline.fit(training)
 
-    current = _active_at(fact, after_end).join(_features(fact, after_end), "policy_id")
+    current = _active_at(fact, after_end).join(_features(fact, reactivated, after_end), "policy_id")
     return fitted.transform(current).select(
         "policy_id",
         now.alias("scored_at"),
