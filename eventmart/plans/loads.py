@@ -180,16 +180,17 @@ def add_events(
     validated = materialize(validated, "validated-events")
     now = [*before, load]
     write(QUARANTINE_TABLE, quarantined_events(validated).withColumn("arrived_in", F.lit(len(now))))
-    events = M.sequence_events(clean_rows(validated)).withColumn("arrived_in", F.lit(len(now)))
-    events = materialize(events.withColumn("event_sk", F.col("event_sk") + warehouse.last_event_sk), "numbered-events")
+    events = M.sequence_events(clean_rows(validated), stored=True).withColumn("arrived_in", F.lit(len(now)))
+    events = events.withColumn("event_sk", F.col("event_sk") + warehouse.last_event_sk)
 
+    found = materialize(M.attribute_sets(events), "attribute-sets")
     for name, (columns, key) in MEMBERS.items():
-        members = events.filter(F.col("region").isNotNull()) if name == "dim_region" else events
+        members = found.filter(F.col("region").isNotNull()) if name == "dim_region" else found
         write(name, new_members(warehouse.table(name), members, columns, key, warehouse.last_key(name, key)))
-    write("dim_policy", _grown_policies(warehouse.table("dim_policy"), events, warehouse.last_key("dim_policy", "policy_sk")))
+    write("dim_policy", _grown_policies(warehouse.table("dim_policy"), found, warehouse.last_key("dim_policy", "policy_sk")))
 
     dimensions = M.Dimensions(
-        *(warehouse.table(name, [*warehouse.holding(name), load]) for name in MEMBERS), warehouse.table("dim_policy", [load])
+        *(warehouse.table(name, [*warehouse.holding(name), load]) for name in MEMBERS), warehouse.table("dim_policy", [load]), found
     )
     write_fact(M.fact_policy_events(events, dimensions, PLACE), f"{root}/fact_policy_events/load={load}")
     done("fact_policy_events")
